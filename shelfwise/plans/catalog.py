@@ -188,3 +188,20 @@ def filter_dated_job(spark: SparkSession, location: str) -> DataFrame:
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [
     "stored_index", "build_and_store", "read_index", "store_index", "schemas"]
+
+
+# Example statement: materials per language among ids from a bound minimum.
+MATERIALS_PER_LANGUAGE = """
+SELECT language, COUNT(*) AS materials
+FROM oer_materials
+WHERE id >= :min_id
+GROUP BY language
+"""
+
+
+def run_sql_job(spark: SparkSession, location: str) -> DataFrame:
+    """Run a parameterized statement over the source tables registered as views."""
+    from shelfwise.sources.tables import run_sql
+
+    sources = read_sources(configure(spark), location)
+    return run_sql(spark, sources.as_dict(), MATERIALS_PER_LANGUAGE, {"min_id": 0})

@@ -61,12 +61,14 @@ def current_version(spark: SparkSession, target: str) -> str | None:
 
 
 def write_table(df: DataFrame, target: str, sort_by: list[str] | None = None,
-                version: str | None = None, partitions: int | None = None) -> str:
+                version: str | None = None, partitions: int | None = None,
+                remove_previous: bool = True) -> str:
     """Write ``df`` as a new version of the table at ``target`` and publish it.
 
     ``version`` names the version folder; writing the same version twice (a
     replayed micro-batch) simply rewrites it.  Rows are sorted by ``sort_by``
-    within each file.  Returns the version folder.
+    within each file.  The superseded version is removed unless
+    ``remove_previous`` is false.  Returns the version folder.
     """
     spark = df.sparkSession
     version = version or f"v-{uuid.uuid4().hex}"
@@ -78,7 +80,7 @@ def write_table(df: DataFrame, target: str, sort_by: list[str] | None = None,
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").parquet(f"{target}/{version}")
     _write_pointer(spark, target, version)
-    if previous and previous != version:
+    if remove_previous and previous and previous != version:
         jvm, fs, _ = _jvm_fs(spark, target)
         fs.delete(jvm.org.apache.hadoop.fs.Path(f"{target}/{previous}"), True)
     return f"{target}/{version}"
