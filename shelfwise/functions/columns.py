@@ -33,6 +33,12 @@ def clean_text(column: Column | str) -> Column:
     return F.regexp_replace(c, f"^{_EDGE_SPACE}+|{_EDGE_SPACE}+\\z", "")
 
 
+def js_trim(column: Column | str) -> Column:
+    """Remove white space (as JavaScript's trim defines it) from both ends."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.regexp_replace(c, f"^{_EDGE_SPACE}+|{_EDGE_SPACE}+\\z", "")
+
+
 # A token is a maximal run of Unicode letters and digits, after lower-casing.
 TOKEN_PATTERN = "[\\p{L}\\p{N}]+"
 

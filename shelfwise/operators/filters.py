@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import columns as C
 from shelfwise.operators import scoring as S
 
 TYPE_GROUPS = ("video", "audio", "image", "text", "all")
@@ -175,13 +176,13 @@ def normalized_request_columns(requests: DataFrame) -> DataFrame:
     ``pids``, ``sort_col``, ``limit_used``, ``page_used``, ``status`` and the
     trimmed ``qtext``.
     """
-    types = F.lower(F.trim(F.col("types")))
-    items = F.filter(F.transform(F.split(F.col("types"), ","), lambda t: F.lower(F.trim(t))),
+    types = F.lower(C.js_trim(F.col("types")))
+    items = F.filter(F.transform(F.split(F.col("types"), ","), lambda t: F.lower(C.js_trim(t))),
                      lambda t: t != "")
     sort = F.lower(F.col("sort_by"))
     lim = F.col("limit")
     page = F.col("page")
-    qtext = F.trim(F.col("text"))
+    qtext = C.js_trim(F.col("text"))
     return requests.select(
         "*",
         qtext.alias("qtext"),

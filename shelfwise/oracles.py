@@ -1,0 +1,8 @@
+"""Reference SQL of the queries whose results plain SQL can state, by query name."""
+
+from __future__ import annotations
+
+from shelfwise.operators.catalog_sql import ORACLES as CATALOG_ORACLES
+from shelfwise.plans.search_sql import ORACLES as SEARCH_ORACLES
+
+ORACLE_SQL: dict[str, str] = {**CATALOG_ORACLES, **SEARCH_ORACLES}

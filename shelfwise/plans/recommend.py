@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.functions import columns as C
 from shelfwise.operators import filters as FL
 from shelfwise.operators import results as R
 from shelfwise.operators import scoring as S
@@ -44,7 +45,7 @@ def bundle_seeds(index: CatalogIndex, bundles: DataFrame, keys: list[str], url:
     before the shuffle, so a page with a huge number of materials never
     gathers them in one task.
     """
-    pages = bundles.select(*keys, F.trim(F.col(url)).alias("website_url")).where(F.col("website_url").isNotNull())
+    pages = bundles.select(*keys, C.js_trim(F.col(url)).alias("website_url")).where(F.col("website_url").isNotNull())
     on_page = index.facts.select("material_id", "material_url", "website_url")
     seeds = pages.join(on_page, "website_url")
     w = Window.partitionBy(*keys).orderBy("material_id")
