@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from shelfwise.operators.catalog_sql import ORACLES as CATALOG_ORACLES
+from shelfwise.operators.changes_sql import ORACLES as CHANGE_ORACLES
+from shelfwise.plans.recommend_sql import ORACLES as RECOMMEND_ORACLES
 from shelfwise.plans.search_sql import ORACLES as SEARCH_ORACLES
 
-ORACLE_SQL: dict[str, str] = {**CATALOG_ORACLES, **SEARCH_ORACLES}
+ORACLE_SQL: dict[str, str] = {**CATALOG_ORACLES, **SEARCH_ORACLES, **RECOMMEND_ORACLES, **CHANGE_ORACLES}

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import columns as C
 from shelfwise.operators import filters as FL
 from shelfwise.operators import results as R
 from shelfwise.operators import scoring as S
@@ -223,13 +224,18 @@ def search_batch_facets_job(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------------ recommendation
 
-def _recommend_request(spark, location):
+def _recommend_request(spark, location, seeded: bool = True):
+    """Earliest logged request with a URL and a valid page; with ``seeded``, one whose page has seeds."""
     reqs = FL.normalized_request_columns(logged_requests(spark, location))
-    return reqs.where(F.col("url").isNotNull() & F.col("page_used").isNotNull()).orderBy("request_id").first()
+    reqs = reqs.where(F.col("url").isNotNull() & F.col("page_used").isNotNull())
+    if seeded:
+        pages = stored_index(spark, location).facts.select(F.col("website_url").alias("_page")).distinct()
+        reqs = reqs.join(pages, C.js_trim(F.col("url")) == F.col("_page"), "left_semi")
+    return reqs.orderBy("request_id").first()
 
 
-def _one(spark, location):
-    row = _recommend_request(spark, location)
+def _one(spark, location, seeded: bool = True):
+    row = _recommend_request(spark, location, seeded) or _recommend_request(spark, location, False)
     if row is None:
         raise FL.InvalidRequest("no logged request with a URL")
     reqs = logged_requests(spark, location).where(F.col("request_id") == row["request_id"])
@@ -287,7 +293,7 @@ def recommend_totals_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recommend_with_fallback_job(spark: SparkSession, location: str) -> DataFrame:
-    index, reqs, _ = _one(spark, location)
+    index, reqs, _ = _one(spark, location, seeded=False)
     rows = RC.recommend_with_fallback(index, reqs).drop("request_id")
     return RC.result_rows(index, rows)
 
