@@ -42,14 +42,13 @@ def query_tokens(spark: SparkSession, text: str | None) -> list[str]:
     return list(row["t"])
 
 
-def single_query_terms(spark: SparkSession, text: str | None, key: str = "qid") -> DataFrame:
-    """A one-query term table ``(key, term, qtf)`` for a literal query text.
+def single_query_terms(spark: SparkSession, text: str | None) -> DataFrame:
+    """The term table ``(term, qtf)`` of one literal query text.
 
     Its size is bounded by the length of the text, so it is safe to broadcast.
     """
     counts = Counter(query_tokens(spark, text))
-    rows = [(0, term, n) for term, n in sorted(counts.items())]
-    return spark.createDataFrame(rows, f"{key} long, term string, qtf long")
+    return spark.createDataFrame(sorted(counts.items()), "term string, qtf long")
 
 
 def query_terms(queries: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -62,32 +61,38 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def unit_scores(index: CatalogIndex, qterms: DataFrame, field: str, key: str | list[str] = "qid",
+def unit_scores(index: CatalogIndex, qterms: DataFrame, field: str, key: str | list[str] = (),
                 literal_terms: list[str] | None = None, k1: float = K1, b: float = B) -> DataFrame:
     """BM25 of each query against each unit of ``field`` containing a query term.
 
     ``qterms`` has the key columns, ``term`` and ``qtf``.  Returns
-    ``(keys..., material_id, pos, score)``.  ``literal_terms`` (single queries)
-    lets the term filter reach the Parquet scan of the postings.
+    ``(keys..., material_id, pos, score)``, hash-partitioned on
+    ``(keys..., material_id)`` so that the per-material aggregation and the
+    joins on that key reuse one shuffle.  ``literal_terms`` (one query) lets
+    the term filter reach the Parquet scans of the term tables.
     """
     keys = _keys(key)
-    stats = (index.term_stats.where(F.col("field") == field)
-             .join(F.broadcast(index.field_stats), "field")
-             .select("term", idf(F.col("n"), F.col("df")).alias("idf"), "avgdl"))
-    weighted = qterms.join(stats, "term").select(*keys, "term", "qtf", "idf", "avgdl")
+    term_stats = index.term_stats.where(F.col("field") == field)
     postings = index.postings.where(F.col("field") == field)
     if literal_terms is not None:
+        term_stats = term_stats.where(F.col("term").isin(literal_terms))
         postings = postings.where(F.col("term").isin(literal_terms))
+        qterms = F.broadcast(qterms)
+    stats = (term_stats.join(F.broadcast(index.field_stats), "field")
+             .select("term", idf(F.col("n"), F.col("df")).alias("idf"), "avgdl"))
+    weighted = qterms.join(stats, "term").select(*keys, "term", "qtf", "idf", "avgdl")
+    if literal_terms is not None:
         weighted = F.broadcast(weighted)
     contrib = postings.join(weighted, "term").select(
         *keys, "material_id", "pos",
         (F.col("qtf") * F.col("idf") * F.lit(k1 + 1.0) * F.col("tf")
          / (F.col("tf") + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))))
         .alias("w"))
-    return contrib.groupBy(*keys, "material_id", "pos").agg(F.sum("w").alias("score"))
+    return (contrib.repartition(*keys, "material_id")
+            .groupBy(*keys, "material_id", "pos").agg(F.sum("w").alias("score")))
 
 
-def field_score(index: CatalogIndex, qterms: DataFrame, field: str, key: str | list[str] = "qid",
+def field_score(index: CatalogIndex, qterms: DataFrame, field: str, key: str | list[str] = (),
                 literal_terms: list[str] | None = None, out: str = "score") -> DataFrame:
     """Per (query, material): title BM25, or the mean BM25 over matching children."""
     units = unit_scores(index, qterms, field, key, literal_terms)

@@ -104,7 +104,7 @@ def _scores(spark, location, field):
     index = stored_index(spark, location)
     text = row["text"].strip()
     terms = S.query_tokens(spark, text)
-    return S.field_score(index, S.single_query_terms(spark, text), field, literal_terms=terms).drop("qid")
+    return S.field_score(index, S.single_query_terms(spark, text), field, literal_terms=terms)
 
 
 def score_title_job(spark: SparkSession, location: str) -> DataFrame:

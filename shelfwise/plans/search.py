@@ -10,7 +10,6 @@ materialization), so content texts are read for at most one page.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +50,7 @@ def score_parts(index: CatalogIndex, text: str | None, as_of, content_extension:
     base = facts if facts is not None else index.facts
     out = base
     for field in ("title", "contents", "concepts"):
-        scores = S.field_score(index, qterms, field, literal_terms=terms, out=field).drop("qid")
+        scores = S.field_score(index, qterms, field, literal_terms=terms, out=field)
         out = out.join(scores, "material_id", "left")
     recency = S.recency_score(F.col("creation_date"), _as_of(as_of))
     gate_idf = gate_value(index, opts.content_extension)
@@ -123,7 +122,3 @@ def ranked_hits(index: CatalogIndex, text: str, as_of, opts: FL.SearchOptions) -
     hits = search_hits(index, text, as_of, opts).select("material_id", "weight", "creation_date",
                                                         "retrieved_date")
     return R.global_rank(hits, R.order_columns(opts.sort_by)).select("material_id", "weight", "rank")
-
-
-def as_of_value(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))

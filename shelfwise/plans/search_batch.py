@@ -65,10 +65,11 @@ def scored_pairs(index: CatalogIndex, reqs: DataFrame, text: str = "qtext", as_o
     cands = cands.distinct()
     gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
     req_cols = reqs.join(F.broadcast(gates), "ext", "left")
-    pairs = (cands.join(req_cols, KEY).join(index.facts, "material_id")
-             .join(scores["title"], [KEY, "material_id"], "left")
+    # The score tables and the candidates share one partitioning on (request, material).
+    pairs = (cands.join(scores["title"], [KEY, "material_id"], "left")
              .join(scores["contents"], [KEY, "material_id"], "left")
-             .join(scores["concepts"], [KEY, "material_id"], "left"))
+             .join(scores["concepts"], [KEY, "material_id"], "left")
+             .join(req_cols, KEY).join(index.facts, "material_id"))
     recency = S.recency_score(F.col("creation_date"), F.col(as_of)) if with_recency else F.lit(0.0)
     qualifies = S.has_content(F.col("content_keys"), F.col("ext"), F.col("clangs"))
     pairs = pairs.select(
