@@ -54,16 +54,17 @@ def term_stats(postings: DataFrame) -> DataFrame:
     return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def field_stats_from_units(units: DataFrame) -> DataFrame:
-    """Units with a token and their mean length, per field."""
-    return units.groupBy("field").agg(F.count(F.lit(1)).alias("n"),
-                                      F.avg("dl").cast("double").alias("avgdl"))
-
-
 def field_stats(postings: DataFrame) -> DataFrame:
-    """Units with a token and their mean length, per field, from the postings."""
-    units = postings.select("field", "material_id", "pos", "dl").dropDuplicates(["field", "material_id", "pos"])
-    return field_stats_from_units(units)
+    """Units with a token and their mean length, per field, in one pass over the postings.
+
+    Within a unit the term counts add up to its length, so ``sum(tf / dl)`` is
+    1 per unit and counts the units, and ``sum(tf)`` adds up their lengths.
+    No de-duplication or shuffle of the postings is needed.
+    """
+    sums = postings.groupBy("field").agg(F.sum(F.col("tf") / F.col("dl")).alias("_units"),
+                                         F.sum("tf").alias("_tokens"))
+    n = F.round("_units").cast("long")
+    return sums.select("field", n.alias("n"), (F.col("_tokens") / n).cast("double").alias("avgdl"))
 
 
 def extension_stats(materials: DataFrame) -> DataFrame:
@@ -114,6 +115,6 @@ def index_catalog(materials: DataFrame) -> CatalogIndex:
         facts=material_facts(materials),
         postings=postings,
         term_stats=term_stats(postings),
-        field_stats=field_stats_from_units(searchable_units(materials)),
+        field_stats=field_stats(postings),
         extensions=extension_stats(materials),
     )

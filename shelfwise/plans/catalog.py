@@ -29,15 +29,17 @@ def store_index(materials: DataFrame, target: str) -> None:
     """Write the term tables of ``materials`` under ``target``.
 
     Postings are range-partitioned on (field, term) and sorted, so a query's
-    ``term IN (...)`` filter skips most files and row groups.
+    ``term IN (...)`` filter skips most files and row groups.  Texts are
+    tokenized once: the statistics are derived from the written postings.
     """
-    idx = I.index_catalog(materials)
-    postings = idx.postings.repartitionByRange("field", "term")
+    spark = materials.sparkSession
+    postings = I.term_frequencies(materials).repartitionByRange("field", "term")
     store.write_table(postings, f"{target}/postings", sort_by=["field", "term", "material_id", "pos"])
-    store.write_table(idx.term_stats, f"{target}/term_stats", sort_by=["field", "term"])
-    store.write_table(idx.field_stats.coalesce(1), f"{target}/field_stats")
-    store.write_table(idx.extensions.coalesce(1), f"{target}/extensions")
-    store.write_table(idx.facts, f"{target}/facts", sort_by=["material_id"])
+    written = store.read_table(spark, f"{target}/postings").select(*POSTINGS_COLUMNS)
+    store.write_table(I.term_stats(written), f"{target}/term_stats", sort_by=["field", "term"])
+    store.write_table(I.field_stats(written).coalesce(1), f"{target}/field_stats")
+    store.write_table(I.extension_stats(materials).coalesce(1), f"{target}/extensions")
+    store.write_table(I.material_facts(materials), f"{target}/facts", sort_by=["material_id"])
 
 
 def read_index(spark: SparkSession, target: str) -> I.CatalogIndex:

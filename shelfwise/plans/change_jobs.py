@@ -65,31 +65,29 @@ def apply_changes_job(spark: SparkSession, location: str) -> DataFrame:
 def refresh_index(index: I.CatalogIndex, changed: DataFrame, affected: DataFrame) -> I.CatalogIndex:
     """Term tables of the changed catalog, updated from the affected materials only.
 
-    Postings of affected ids are replaced; document frequencies and field
-    statistics are adjusted by the difference between their old and new
-    postings, and terms whose frequency drops to zero disappear.
+    Postings of affected ids are replaced by those of their new records (the
+    only texts tokenized); document frequencies and field statistics are
+    adjusted by the difference between old and new postings, and terms whose
+    frequency drops to zero disappear.
     """
     ids = affected.select("material_id").distinct()
-    old_units = I.searchable_units(index.materials.join(ids, "material_id", "left_semi"))
-    new_units = I.searchable_units(changed.join(ids, "material_id", "left_semi"))
     old_post = index.postings.join(ids, "material_id", "left_semi")
     new_post = I.term_frequencies(changed.join(ids, "material_id", "left_semi"))
     postings = index.postings.join(ids, "material_id", "left_anti").unionByName(new_post)
-    delta = (new_post.select("field", "term", F.lit(1).alias("d"))
-             .unionByName(old_post.select("field", "term", F.lit(-1).alias("d")))
-             .groupBy("field", "term").agg(F.sum("d").alias("d")))
-    term_stats = (index.term_stats.join(delta, ["field", "term"], "full_outer")
+    signed = (new_post.select("field", "term", "tf", "dl", F.lit(1).alias("sign"))
+              .unionByName(old_post.select("field", "term", "tf", "dl", F.lit(-1).alias("sign"))))
+    df_delta = signed.groupBy("field", "term").agg(F.sum("sign").alias("d"))
+    term_stats = (index.term_stats.join(df_delta, ["field", "term"], "full_outer")
                   .select("field", "term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("df"))
                   .where(F.col("df") > 0))
-    unit_delta = (new_units.select("field", F.lit(1).alias("dn"), F.col("dl").alias("ddl"))
-                  .unionByName(old_units.select("field", F.lit(-1).alias("dn"), (-F.col("dl")).alias("ddl")))
-                  .groupBy("field").agg(F.sum("dn").alias("dn"), F.sum("ddl").alias("ddl")))
+    unit_delta = signed.groupBy("field").agg(
+        F.sum(F.col("sign") * F.col("tf") / F.col("dl")).alias("dn"), F.sum(F.col("sign") * F.col("tf")).alias("ddl"))
     fields = (index.field_stats.join(unit_delta, "field", "full_outer")
               .select("field",
-                      (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n2"),
+                      F.round(F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0.0))).cast("long").alias("n2"),
                       (F.coalesce(F.col("n") * F.col("avgdl"), F.lit(0.0)) + F.coalesce("ddl", F.lit(0))).alias("sum2"))
               .where(F.col("n2") > 0)
-              .select("field", F.col("n2").cast("long").alias("n"), (F.col("sum2") / F.col("n2")).alias("avgdl")))
+              .select("field", F.col("n2").alias("n"), (F.col("sum2") / F.col("n2")).alias("avgdl")))
     return I.CatalogIndex(materials=changed, facts=I.material_facts(changed), postings=postings,
                           term_stats=term_stats, field_stats=fields, extensions=I.extension_stats(changed))
 
