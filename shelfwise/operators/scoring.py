@@ -42,12 +42,12 @@ def query_tokens(spark: SparkSession, text: str | None) -> list[str]:
     return list(row["t"])
 
 
-def single_query_terms(spark: SparkSession, text: str | None) -> DataFrame:
-    """The term table ``(term, qtf)`` of one literal query text.
+def single_query_terms(spark: SparkSession, text: str | None, tokens: list[str] | None = None) -> DataFrame:
+    """The term table ``(term, qtf)`` of one literal query text (or of its given tokens).
 
     Its size is bounded by the length of the text, so it is safe to broadcast.
     """
-    counts = Counter(query_tokens(spark, text))
+    counts = Counter(tokens if tokens is not None else query_tokens(spark, text))
     return spark.createDataFrame(sorted(counts.items()), "term string, qtf long")
 
 
@@ -100,6 +100,44 @@ def field_score(index: CatalogIndex, qterms: DataFrame, field: str, key: str | l
     return units.groupBy(*_keys(key), "material_id").agg(agg.alias(out))
 
 
+SEARCH_FIELDS = ("title", "contents", "concepts")
+
+
+def material_scores(index: CatalogIndex, qterms: DataFrame, key: str | list[str] = (),
+                    literal_terms: list[str] | None = None, k1: float = K1, b: float = B) -> DataFrame:
+    """Per (query, material): title BM25 and mean BM25 over matching contents and concepts.
+
+    One scan of the postings serves all three fields; the contributions are
+    shuffled once on (query, material), which both aggregations reuse.
+    Returns ``(keys..., material_id, title, contents, concepts)``; a field the
+    material does not match is null.
+    """
+    keys = _keys(key)
+    fields = F.col("field").isin(*SEARCH_FIELDS)
+    term_stats = index.term_stats.where(fields)
+    postings = index.postings.where(fields)
+    if literal_terms is not None:
+        term_stats = term_stats.where(F.col("term").isin(literal_terms))
+        postings = postings.where(F.col("term").isin(literal_terms))
+        qterms = F.broadcast(qterms)
+    stats = (term_stats.join(F.broadcast(index.field_stats), "field")
+             .select("field", "term", idf(F.col("n"), F.col("df")).alias("idf"), "avgdl"))
+    weighted = qterms.join(stats, "term").select(*keys, "field", "term", "qtf", "idf", "avgdl")
+    if literal_terms is not None:
+        weighted = F.broadcast(weighted)
+    contrib = postings.join(weighted, ["field", "term"]).select(
+        *keys, "field", "material_id", "pos",
+        (F.col("qtf") * F.col("idf") * F.lit(k1 + 1.0) * F.col("tf")
+         / (F.col("tf") + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))))
+        .alias("w"))
+    units = (contrib.repartition(*keys, "material_id")
+             .groupBy(*keys, "material_id", "field", "pos").agg(F.sum("w").alias("s")))
+    return units.groupBy(*keys, "material_id").agg(
+        F.sum(F.when(F.col("field") == "title", F.col("s"))).alias("title"),
+        F.avg(F.when(F.col("field") == "contents", F.col("s"))).alias("contents"),
+        F.avg(F.when(F.col("field") == "concepts", F.col("s"))).alias("concepts"))
+
+
 def recency_window(as_of: Column, years: int = RECENCY_YEARS) -> tuple[Column, Column]:
     """[start, end) of the recency window for a reference time, in UTC days."""
     day = F.to_date(as_of)

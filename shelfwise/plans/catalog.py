@@ -21,6 +21,7 @@ from shelfwise.sources import store
 from shelfwise.sources.tables import read_sources, source_row_counts
 
 _STORED: dict[tuple[str, str], str] = {}
+_OPENED: dict[str, I.CatalogIndex] = {}
 
 POSTINGS_COLUMNS = ["field", "term", "material_id", "pos", "tf", "dl"]
 
@@ -75,8 +76,15 @@ def stored_target(spark: SparkSession, location: str) -> str:
 
 
 def stored_index(spark: SparkSession, location: str) -> I.CatalogIndex:
-    """The catalog and term tables built from ``location``, built once per application."""
-    return read_index(spark, stored_target(spark, location))
+    """The catalog and term tables built from ``location``, built once per application.
+
+    The DataFrames over the stored tables are opened once and reused, so a
+    query does not list files or read footers again.
+    """
+    target = stored_target(spark, location)
+    if target not in _OPENED:
+        _OPENED[target] = read_index(spark, target)
+    return _OPENED[target]
 
 
 # ------------------------------------------------------------------ jobs

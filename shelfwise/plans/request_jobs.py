@@ -104,7 +104,8 @@ def _scores(spark, location, field):
     index = stored_index(spark, location)
     text = row["text"].strip()
     terms = S.query_tokens(spark, text)
-    return S.field_score(index, S.single_query_terms(spark, text), field, literal_terms=terms)
+    scores = S.material_scores(index, S.single_query_terms(spark, text, terms), literal_terms=terms)
+    return scores.where(F.col(field).isNotNull()).select("material_id", F.col(field).alias("score"))
 
 
 def score_title_job(spark: SparkSession, location: str) -> DataFrame:

@@ -46,12 +46,9 @@ def score_parts(index: CatalogIndex, text: str | None, as_of, content_extension:
     spark = spark or index.facts.sparkSession
     opts = FL.SearchOptions(content_extension=content_extension, content_languages=content_languages)
     terms = S.query_tokens(spark, text)
-    qterms = S.single_query_terms(spark, text)
+    qterms = S.single_query_terms(spark, text, terms)
     base = facts if facts is not None else index.facts
-    out = base
-    for field in ("title", "contents", "concepts"):
-        scores = S.field_score(index, qterms, field, literal_terms=terms, out=field)
-        out = out.join(scores, "material_id", "left")
+    out = base.join(S.material_scores(index, qterms, literal_terms=terms), "material_id", "left")
     recency = S.recency_score(F.col("creation_date"), _as_of(as_of))
     gate_idf = gate_value(index, opts.content_extension)
     if gate_idf is None:
@@ -110,13 +107,27 @@ def search(index: CatalogIndex, text: str, as_of, opts: FL.SearchOptions | None
     page_ids = R.page_of(hits.select("material_id", "weight", "creation_date", "retrieved_date"),
                          order, opts.offset, opts.limit).select("material_id", "weight", "rank")
     page = R.format_materials(
-        page_ids.join(index.materials, "material_id"), weight=F.col("weight"), rank=F.col("rank"),
+        fetch_page(index, page_ids), weight=F.col("weight"), rank=F.col("rank"),
         extension=opts.content_extension, wikipedia=bool(opts.wikipedia),
         wikipedia_limit=opts.wikipedia_limit)
     return SearchResult(page=page, hits=hits, totals=R.totals(hits, opts.limit, opts.page),
                         facets=R.facets(hits))
 
 
+def fetch_page(index: CatalogIndex, page_ids: DataFrame) -> DataFrame:
+    """Catalog records of one page of hits (at most 99 rows), joined to their rank and weight.
+
+    The page's ids are read to the driver and pushed into the catalog scan as
+    an ``IN`` list, so only the files and row groups holding them are read.
+    """
+    rows = page_ids.collect()
+    spark = index.materials.sparkSession
+    ranks = spark.createDataFrame([(r["material_id"], r["weight"], r["rank"]) for r in rows],
+                                  "material_id long, weight double, rank int")
+    wanted = index.materials.where(F.col("material_id").isin([r["material_id"] for r in rows]))
+    return wanted.join(F.broadcast(ranks), "material_id")
+
+
 def ranked_hits(index: CatalogIndex, text: str, as_of, opts: FL.SearchOptions) -> DataFrame:
     """Every hit of one search (all pages) with its overall rank."""
     hits = search_hits(index, text, as_of, opts).select("material_id", "weight", "creation_date",

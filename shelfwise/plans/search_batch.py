@@ -55,20 +55,15 @@ def scored_pairs(index: CatalogIndex, reqs: DataFrame, text: str = "qtext", as_o
     Materials that are not candidates score below any threshold for that request.
     """
     qterms = S.query_terms(reqs, KEY, text)
-    scores = {f: S.field_score(index, qterms, f, key=KEY, out=f) for f in ("title", "contents", "concepts")}
-    matched = (scores["title"].select(KEY, "material_id")
-               .unionByName(scores["contents"].select(KEY, "material_id"))
-               .unionByName(scores["concepts"].select(KEY, "material_id")))
-    cands = matched.unionByName(gated_candidates(index, reqs))
+    scores = S.material_scores(index, qterms, key=KEY)
+    cands = scores.select(KEY, "material_id").unionByName(gated_candidates(index, reqs))
     if with_recency:
         cands = cands.unionByName(_recent_candidates(index, reqs, as_of))
     cands = cands.distinct()
     gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
     req_cols = reqs.join(F.broadcast(gates), "ext", "left")
-    # The score tables and the candidates share one partitioning on (request, material).
-    pairs = (cands.join(scores["title"], [KEY, "material_id"], "left")
-             .join(scores["contents"], [KEY, "material_id"], "left")
-             .join(scores["concepts"], [KEY, "material_id"], "left")
+    # The scores and the candidates share one partitioning on (request, material).
+    pairs = (cands.join(scores, [KEY, "material_id"], "left")
              .join(req_cols, KEY).join(index.facts, "material_id"))
     recency = S.recency_score(F.col("creation_date"), F.col(as_of)) if with_recency else F.lit(0.0)
     qualifies = S.has_content(F.col("content_keys"), F.col("ext"), F.col("clangs"))

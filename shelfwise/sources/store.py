@@ -97,15 +97,17 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
 def write_catalog(materials: DataFrame, target: str, version: str | None = None) -> str:
     """Replace the stored catalog at ``target`` with ``materials``.
 
-    The declared nested schema is enforced, rows are sorted by material id
-    within files, and the catalog becomes readable only once complete.
+    The declared nested schema is enforced.  Files hold disjoint, sorted
+    ranges of material ids, so fetching a page of ids by ``IN`` reads only
+    the files and row groups that hold them.  The catalog becomes readable
+    only once complete.
     """
     declared = materials.select(*schemas.MATERIAL_COLUMNS)
     for field in schemas.MATERIAL.fields:
         actual = declared.schema[field.name].dataType
         if actual != field.dataType:
             declared = declared.withColumn(field.name, declared[field.name].cast(field.dataType))
-    return write_table(declared, target, sort_by=["material_id"], version=version)
+    return write_table(declared.repartitionByRange("material_id"), target, sort_by=["material_id"], version=version)
 
 
 def read_catalog(spark: SparkSession, target: str) -> DataFrame:
