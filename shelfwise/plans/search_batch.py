@@ -56,15 +56,19 @@ def scored_pairs(index: CatalogIndex, reqs: DataFrame, text: str = "qtext", as_o
     """
     qterms = S.query_terms(reqs, KEY, text)
     scores = S.material_scores(index, qterms, key=KEY)
-    cands = scores.select(KEY, "material_id").unionByName(gated_candidates(index, reqs))
+    none = F.lit(None).cast("double")
+    others = gated_candidates(index, reqs)
     if with_recency:
-        cands = cands.unionByName(_recent_candidates(index, reqs, as_of))
-    cands = cands.distinct()
+        others = others.unionByName(_recent_candidates(index, reqs, as_of))
+    others = others.select(KEY, "material_id", none.alias("title"), none.alias("contents"), none.alias("concepts"))
+    # Text matches carry their scores; other candidates add none.  One aggregation
+    # on (request, material) merges them, so the scores are computed once.
+    cands = (scores.unionByName(others).groupBy(KEY, "material_id")
+             .agg(F.max("title").alias("title"), F.max("contents").alias("contents"),
+                  F.max("concepts").alias("concepts")))
     gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
     req_cols = reqs.join(F.broadcast(gates), "ext", "left")
-    # The scores and the candidates share one partitioning on (request, material).
-    pairs = (cands.join(scores, [KEY, "material_id"], "left")
-             .join(req_cols, KEY).join(index.facts, "material_id"))
+    pairs = cands.join(req_cols, KEY).join(index.facts, "material_id")
     recency = S.recency_score(F.col("creation_date"), F.col(as_of)) if with_recency else F.lit(0.0)
     qualifies = S.has_content(F.col("content_keys"), F.col("ext"), F.col("clangs"))
     pairs = pairs.select(
