@@ -119,3 +119,15 @@ def upsert_rows(df: DataFrame, rows: DataFrame, key: str, order: str, supplied:
     new = joined.select(*out).select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
     affected = new.join(summary.select(key), key, "left_semi")
     return new, affected
+
+
+def latest_per_key(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` (repeated writes leave the last).
+
+    A ``max_by`` aggregate combines map-side, so a key written very often never
+    gathers its rows in one task.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
+    last = F.max_by(F.struct(*others), F.col(order))
+    return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")

@@ -112,14 +112,15 @@ def recommend_hits(index: CatalogIndex, reqs: DataFrame, keys: list[str], seeds:
     ``reqs`` carries normalized option columns; candidates are the profile
     matches and the materials passing the content gate.
     """
-    gated = SB.gated_candidates(index, reqs, keys)
-    cands = profile_scores.select(*keys, "material_id").unionByName(gated).distinct()
+    gated = SB.gated_candidates(index, reqs, keys).select(*keys, "material_id", F.lit(None).cast("double").alias("score"))
+    # Profile matches carry their score, gated materials none; one aggregation merges them.
+    cands = (profile_scores.select(*keys, "material_id", "score").unionByName(gated)
+             .groupBy(*keys, "material_id").agg(F.max("score").alias("score")))
     gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
     req_cols = reqs.join(F.broadcast(gates), "ext", "left")
     seed_urls = seeds.where(F.col("material_url").isNotNull()).select(*keys, "material_url").distinct()
     pairs = (cands.join(req_cols, keys).join(index.facts, "material_id")
-             .join(seed_urls, keys + ["material_url"], "left_anti")
-             .join(profile_scores, keys + ["material_id"], "left"))
+             .join(seed_urls, keys + ["material_url"], "left_anti"))
     qualifies = S.has_content(F.col("content_keys"), F.col("ext"), F.col("clangs"))
     gate = S.gate_score(F.col("gate_idf"), qualifies, F.col("clangs"))
     weight = S.round_weight(F.coalesce("score", F.lit(0.0)) + gate)
@@ -132,10 +133,10 @@ def recommend_hits(index: CatalogIndex, reqs: DataFrame, keys: list[str], seeds:
 
 def ranked_bundles(hits: DataFrame, keys: list[str]) -> DataFrame:
     """Collapsed hits (best per page) ranked by weight then id, with the page's paging columns."""
-    collapsed = R.collapse(hits, "website_url", keys)
-    paging = hits.select(*keys, "limit_used", "page_used").distinct()
+    # Paging columns depend on the request only, so they ride along as grouping keys.
+    collapsed = R.collapse(hits, "website_url", keys + ["limit_used", "page_used"])
     w = Window.partitionBy(*keys).orderBy(F.col("weight").desc(), F.col("material_id").asc())
-    return collapsed.join(paging, keys).withColumn("rank", F.row_number().over(w).cast("int"))
+    return collapsed.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def paged(ranked: DataFrame) -> DataFrame:

@@ -126,3 +126,32 @@ def test_request_normalization(spark):
     assert r["qtext"] == "Hello" and list(r["suffixes"]) == ["pdf", "mp4"] and r["type_group"] is None
     assert list(r["lic"]) == ["cc"] and r["langs"] is None and r["ext"] == "webvtt"
     assert (r["sort_col"], r["limit_used"], r["page_used"], r["status"]) == ("creation_date", 20, 1, "ok")
+
+
+def test_latest_per_key(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 5, None)], "k long, seq long, v string")
+    got = sorted((r["k"], r["seq"], r["v"]) for r in TB.latest_per_key(df, "k", "seq").collect())
+    assert got == [(1, 3, "c"), (2, 5, None)]
+
+
+def test_put_records_from_json_files(spark, tmp_path):
+    from shelfwise import schemas
+    from shelfwise.operators.changes import put_records
+    from shelfwise.sources.tables import read_records
+
+    # Made-up raw records, one of them truncated.
+    lines = [
+        '{"material_id": 7, "title": " New\\ttitle ", "mimetype": "application/pdf", "license": null, "wikipedia": []}',
+        '{"material_id": 8, "title": null, "wikipedia": []}',
+        '{"material_id": 9, "title": "x", "wikipedia": [], "license": "https://example.org/licenses/by"}',
+        '{"material_id": 10, "title": "trunc',
+    ]
+    path = tmp_path / "records.json"
+    path.write_text("\n".join(lines) + "\n")
+    records = read_records(spark, str(path))
+    catalog = spark.createDataFrame([], schemas.MATERIAL)
+    new, rejects = put_records(catalog, records)
+    rows = {r["material_id"]: r for r in new.collect()}
+    assert list(rows) == [7] and rows[7]["title"] == "New title" and rows[7]["type"] == "text"
+    assert rows[7]["license"]["short_name"] == "unlicensed"
+    assert sorted(r["reason"] for r in rejects.collect()) == ["bad_json", "bad_record", "bad_record"]
