@@ -234,3 +234,62 @@ ORACLES = {
     "filter_dated": FILTER_DATED_SQL,
     "catalog_facets": CATALOG_FACETS_SQL,
 }
+
+
+def _concept_field(path: str, cast: str | None = None) -> str:
+    expr = f"json_extract_string(source_json, '$.value[' || pos || '].{path}')"
+    if cast == "json":
+        return f"CAST(json_extract(source_json, '$.value[' || pos || '].{path}') AS VARCHAR)"
+    return f"CAST({expr} AS {cast})" if cast else expr
+
+
+CONCEPT_COLUMNS = f"""
+  {_concept_field('lang')} AS lang, {_concept_field('uri')} AS uri, {_concept_field('name')} AS name,
+  {_concept_field('secUri')} AS sec_uri, {_concept_field('secName')} AS sec_name,
+  {_concept_field('dbPediaIri')} AS db_pedia_iri, {_concept_field('cosine', 'FLOAT')} AS cosine,
+  {_concept_field('pageRank', 'FLOAT')} AS pagerank, {_concept_field('supportLen', 'BIGINT')} AS support,
+  {_concept_field('wikiDataClasses', 'json')} AS wiki_data_classes
+"""
+
+NORMALIZE_CONCEPTS_SQL = f"""
+WITH rows AS (
+  SELECT record_id AS material_id, value AS source_json FROM features_public
+  WHERE table_name = 'oer_materials' AND name = 'wikipedia_concepts' AND ({CONCEPT_OK})
+),
+positions AS (
+  SELECT material_id, source_json, unnest(range(CAST(json_array_length(source_json, '$.value') AS BIGINT))) AS pos
+  FROM rows
+)
+SELECT material_id, CAST(pos AS INTEGER) AS pos, {CONCEPT_COLUMNS} FROM positions
+"""
+
+BUILD_CATALOG_SQL = CATALOG_CTES + f"""
+, concept_lists AS (
+  SELECT material_id, list(struct_pack(lang := lang, uri := uri, name := name, sec_uri := sec_uri,
+                                       sec_name := sec_name, db_pedia_iri := db_pedia_iri, cosine := cosine,
+                                       pagerank := pagerank, support := support,
+                                       wiki_data_classes := wiki_data_classes) ORDER BY pos) AS wikipedia
+  FROM (SELECT material_id, pos, {CONCEPT_COLUMNS} FROM concept_positions) GROUP BY material_id
+),
+content_lists AS (
+  SELECT material_id, list(struct_pack(content_id := content_id, type := type, extension := extension,
+                                       language := language, value := value) ORDER BY content_id) AS contents
+  FROM catalog_contents GROUP BY material_id
+)
+SELECT k.material_id, k.title, k.description, k.creation_date, k.retrieved_date, k.type, k.extension, k.mimetype,
+       k.material_url, k.website_url, k.provider_id, k.provider_name, k.provider_url, k.language,
+       struct_pack(short_name := k.license_short,
+                   typed_name := CASE WHEN k.license_url IS NULL OR k.license_url = '' THEN NULL
+                                      ELSE string_split(k.license_short, '-') END,
+                   disclaimer := '{DISCLAIMER}', url := k.license_url) AS license,
+       COALESCE(c.contents, []) AS contents, COALESCE(w.wikipedia, []) AS wikipedia
+FROM catalog k
+LEFT JOIN content_lists c ON c.material_id = k.material_id
+LEFT JOIN concept_lists w ON w.material_id = k.material_id
+"""
+
+ORACLES.update({
+    "normalize_concepts": NORMALIZE_CONCEPTS_SQL,
+    "build_catalog": BUILD_CATALOG_SQL,
+    "write_catalog": BUILD_CATALOG_SQL,
+})

@@ -224,3 +224,78 @@ ORACLES = {
     "search_totals": SEARCH_TOTALS_SQL,
     "search_facets": SEARCH_FACETS_SQL,
 }
+
+
+def _first_with(cond: str) -> str:
+    return f"(SELECT * FROM reqs WHERE status = 'ok' AND {cond} ORDER BY request_id LIMIT 1)"
+
+
+FILTER_TYPE_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT COALESCE((SELECT type_group FROM {_first_with('type_group IS NOT NULL')}), 'all') AS g)
+SELECT k.material_id FROM catalog k, pick WHERE pick.g = 'all' OR k.type = pick.g
+"""
+
+FILTER_SUFFIX_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT suffixes FROM {_first_with('suffixes IS NOT NULL')})
+SELECT k.material_id FROM catalog k
+WHERE NOT EXISTS (SELECT 1 FROM pick)
+   OR COALESCE(list_bool_or(list_transform((SELECT suffixes FROM pick),
+        lambda s: ends_with(k.material_url, s) AND length(k.material_url) > length(s))), false)
+"""
+
+FILTER_LICENSES_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT lic FROM {_first_with('lic IS NOT NULL')})
+SELECT k.material_id FROM catalog k
+WHERE NOT EXISTS (SELECT 1 FROM pick)
+   OR (list_contains((SELECT lic FROM pick), 'cc') AND k.license_url IS NOT NULL)
+   OR (NOT list_contains((SELECT lic FROM pick), 'cc')
+       AND COALESCE(list_contains((SELECT lic FROM pick), k.license_short), false))
+"""
+
+FILTER_PROVIDERS_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT pids FROM {_first_with('pids IS NOT NULL')})
+SELECT k.material_id FROM catalog k
+WHERE NOT EXISTS (SELECT 1 FROM pick) OR COALESCE(list_contains((SELECT pids FROM pick), k.provider_id), false)
+"""
+
+FILTER_LANGUAGES_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT langs FROM {_first_with('langs IS NOT NULL')})
+SELECT k.material_id FROM catalog k
+WHERE NOT EXISTS (SELECT 1 FROM pick) OR COALESCE(list_contains((SELECT langs FROM pick), k.language), false)
+"""
+
+FILTER_CONTENTS_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT ext, clangs FROM {_first_with('ext IS NOT NULL')})
+SELECT k.material_id FROM catalog k
+WHERE NOT EXISTS (SELECT 1 FROM pick)
+   OR EXISTS (SELECT 1 FROM catalog_contents c, pick p WHERE c.material_id = k.material_id AND c.extension = p.ext
+              AND (p.clangs IS NULL OR list_contains(p.clangs, c.language)))
+"""
+
+SCORE_CONTENT_GATE_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT * FROM {_first_with('ext IS NOT NULL')})
+SELECT DISTINCT c.material_id, e.gate_idf + CASE WHEN p.clangs IS NOT NULL THEN 1.0 ELSE 0.0 END AS gate
+FROM pick p JOIN ext_stats e ON e.ext = p.ext JOIN catalog_contents c ON c.extension = p.ext
+WHERE p.clangs IS NULL OR list_contains(p.clangs, c.language)
+"""
+
+ORDER_BY_DATE_SQL = REQUEST_CTES + f"""
+, pick AS (SELECT COALESCE((SELECT request_id FROM {_first_with('sort_col IS NOT NULL')}),
+                           (SELECT request_id FROM first_search)) AS request_id)
+SELECT h.material_id, h.weight, CAST(row_number() OVER (
+         ORDER BY CASE WHEN COALESCE(h.sort_col, 'retrieved_date') = 'creation_date' THEN h.creation_date
+                       ELSE h.retrieved_date END DESC NULLS LAST, h.weight DESC, h.material_id) AS INTEGER) AS rank
+FROM hits h WHERE h.request_id = (SELECT request_id FROM pick)
+"""
+
+ORACLES.update({
+    "filter_type": FILTER_TYPE_SQL,
+    "filter_suffix": FILTER_SUFFIX_SQL,
+    "filter_licenses": FILTER_LICENSES_SQL,
+    "filter_providers": FILTER_PROVIDERS_SQL,
+    "filter_languages": FILTER_LANGUAGES_SQL,
+    "filter_contents": FILTER_CONTENTS_SQL,
+    "score_content_gate": SCORE_CONTENT_GATE_SQL,
+    "order_by_score": ORDER_BY_SCORE_SQL,
+    "order_by_date": ORDER_BY_DATE_SQL,
+})
