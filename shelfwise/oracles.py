@@ -7,7 +7,9 @@ from shelfwise.operators.changes_sql import ORACLES as CHANGE_ORACLES
 from shelfwise.operators.tables_sql import ORACLES as TABLE_ORACLES
 from shelfwise.plans.images_sql import ORACLES as IMAGE_ORACLES
 from shelfwise.plans.recommend_sql import ORACLES as RECOMMEND_ORACLES
+from shelfwise.plans.reports_sql import ORACLES as REPORT_ORACLES
 from shelfwise.plans.search_sql import ORACLES as SEARCH_ORACLES
 
 ORACLE_SQL: dict[str, str] = {**CATALOG_ORACLES, **SEARCH_ORACLES, **RECOMMEND_ORACLES, **CHANGE_ORACLES,
-                               **TABLE_ORACLES, **IMAGE_ORACLES}
+                               **TABLE_ORACLES, **IMAGE_ORACLES,
+                               **REPORT_ORACLES}

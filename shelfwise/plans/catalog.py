@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise import schemas
 from shelfwise.operators import catalog as K
 from shelfwise.operators import index as I
 from shelfwise.operators import results as R
@@ -195,11 +194,6 @@ def format_materials_job(spark: SparkSession, location: str) -> DataFrame:
 def filter_dated_job(spark: SparkSession, location: str) -> DataFrame:
     return stored_index(spark, location).facts.where(F.col("creation_date").isNotNull()).select("material_id")
 
-
-__all__ = [name for name in dir() if name.endswith("_job")] + [
-    "stored_index", "build_and_store", "read_index", "store_index", "schemas"]
-
-
 # Example statement: materials per language among ids from a bound minimum.
 MATERIALS_PER_LANGUAGE = """
 SELECT language, COUNT(*) AS materials

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise import schemas
 from shelfwise.functions import columns as C
 from shelfwise.operators import changes as CH
 from shelfwise.operators import index as I
@@ -185,6 +184,3 @@ def search_images_job(spark: SparkSession, location: str) -> DataFrame:
     sources = [r["source"] for r in images.select("source").distinct()
                .where(F.col("source") == F.lower("source")).collect()]
     return IM.search_images(images, row["text"], sources, row["licenses"], row["limit"], row["page"])
-
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["refresh_index", "put_rows", "schemas"]

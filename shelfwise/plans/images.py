@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
-from shelfwise.operators import results as R
 from shelfwise.operators import scoring as S
 
 METADATA_PREFIX = "https://images.example/photos/"
@@ -77,6 +76,3 @@ def search_images(images: DataFrame, text: str, sources: list[str], licenses: li
     page_rows = hits.orderBy(*order).offset((pg - 1) * lim).limit(lim) if pg > 1 else hits.orderBy(*order).limit(lim)
     page_rows = page_rows.withColumn("_rank", F.row_number().over(Window.orderBy(*order)) + (pg - 1) * lim)
     return format_images(page_rows, metadata_prefix, weight=F.col("weight"), rank=F.col("_rank"))
-
-
-__all__ = ["format_images", "search_images", "image_title_scores", "R"]
