@@ -263,7 +263,8 @@ positions AS (
 SELECT material_id, CAST(pos AS INTEGER) AS pos, {CONCEPT_COLUMNS} FROM positions
 """
 
-BUILD_CATALOG_SQL = CATALOG_CTES + f"""
+# Appended after CATALOG_CTES (or a longer prefix): the catalog in its nested record form.
+NESTED_CTES = f"""
 , concept_lists AS (
   SELECT material_id, list(struct_pack(lang := lang, uri := uri, name := name, sec_uri := sec_uri,
                                        sec_name := sec_name, db_pedia_iri := db_pedia_iri, cosine := cosine,
@@ -275,20 +276,59 @@ content_lists AS (
   SELECT material_id, list(struct_pack(content_id := content_id, type := type, extension := extension,
                                        language := language, value := value) ORDER BY content_id) AS contents
   FROM catalog_contents GROUP BY material_id
+),
+catalog_full AS (
+  SELECT k.material_id, k.title, k.description, k.creation_date, k.retrieved_date, k.type, k.extension, k.mimetype,
+         k.material_url, k.website_url, k.provider_id, k.provider_name, k.provider_url, k.language,
+         struct_pack(short_name := k.license_short,
+                     typed_name := CASE WHEN k.license_url IS NULL OR k.license_url = '' THEN NULL
+                                        ELSE string_split(k.license_short, '-') END,
+                     disclaimer := '{DISCLAIMER}', url := k.license_url) AS license,
+         COALESCE(c.contents, []) AS contents, COALESCE(w.wikipedia, []) AS wikipedia
+  FROM catalog k
+  LEFT JOIN content_lists c ON c.material_id = k.material_id
+  LEFT JOIN concept_lists w ON w.material_id = k.material_id
+),
+names(code, name) AS (VALUES {_language_values()})
+"""
+
+CATALOG_COLUMNS = ("material_id, title, description, creation_date, retrieved_date, type, extension, mimetype, "
+                   "material_url, website_url, provider_id, provider_name, provider_url, language, license, "
+                   "contents, wikipedia")
+
+
+def result_columns(rank: str, weight: str, contents: str, wikipedia: str, alias: str = "m") -> str:
+    """The result form of a catalog_full row ``alias``."""
+    return f"""{rank} AS rank, {weight} AS weight, {alias}.material_id, {alias}.title, {alias}.description,
+       {alias}.creation_date, {alias}.retrieved_date, {alias}.type, {alias}.mimetype, {alias}.material_url AS url,
+       {alias}.website_url AS website, {alias}.language,
+       COALESCE((SELECT n.name FROM names n WHERE n.code = {alias}.language), '') AS language_full, {alias}.license,
+       struct_pack(id := {alias}.provider_id, name := lower({alias}.provider_name), domain := {alias}.provider_url)
+         AS provider,
+       list_transform({alias}.contents, lambda c: c.content_id) AS content_ids,
+       {contents} AS contents, {wikipedia} AS wikipedia"""
+
+
+BUILD_CATALOG_SQL = CATALOG_CTES + NESTED_CTES + f"SELECT {CATALOG_COLUMNS} FROM catalog_full"
+
+NEST_CONTENTS_SQL = CATALOG_CTES + """
+, texts AS (
+  SELECT mc.material_id, list(struct_pack(content_id := mc.id, type := mc.type, extension := mc.extension,
+                              language := mc.language, value := json_extract_string(mc.value, '$.value'))
+                              ORDER BY mc.id) AS contents
+  FROM material_contents mc GROUP BY mc.material_id
 )
-SELECT k.material_id, k.title, k.description, k.creation_date, k.retrieved_date, k.type, k.extension, k.mimetype,
-       k.material_url, k.website_url, k.provider_id, k.provider_name, k.provider_url, k.language,
-       struct_pack(short_name := k.license_short,
-                   typed_name := CASE WHEN k.license_url IS NULL OR k.license_url = '' THEN NULL
-                                      ELSE string_split(k.license_short, '-') END,
-                   disclaimer := '{DISCLAIMER}', url := k.license_url) AS license,
-       COALESCE(c.contents, []) AS contents, COALESCE(w.wikipedia, []) AS wikipedia
-FROM catalog k
-LEFT JOIN content_lists c ON c.material_id = k.material_id
-LEFT JOIN concept_lists w ON w.material_id = k.material_id
+SELECT o.id AS material_id, COALESCE(t.contents, []) AS contents
+FROM oer_materials o LEFT JOIN texts t ON t.material_id = o.id
+"""
+
+FORMAT_MATERIALS_SQL = CATALOG_CTES + NESTED_CTES + f"""
+SELECT {result_columns('CAST(NULL AS INTEGER)', '1.0', 'NULL', 'NULL')} FROM catalog_full m
 """
 
 ORACLES.update({
+    "nest_contents": NEST_CONTENTS_SQL,
+    "format_materials": FORMAT_MATERIALS_SQL,
     "normalize_concepts": NORMALIZE_CONCEPTS_SQL,
     "build_catalog": BUILD_CATALOG_SQL,
     "write_catalog": BUILD_CATALOG_SQL,

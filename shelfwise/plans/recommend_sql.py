@@ -183,3 +183,12 @@ ORACLES.update({
     "collapse_by_page": COLLAPSE_BY_PAGE_SQL,
     "recommend_totals": RECOMMEND_TOTALS_SQL,
 })
+
+RECOMMEND_BUNDLES_SQL = bundle_ctes(LOGGED_BUNDLES) + f"""
+SELECT CAST(r.rank AS INTEGER) AS rank, r.weight, r.material_id, k.title, k.material_url AS url,
+       k.website_url AS website, k.language, k.type, k.provider_id
+FROM rranked r JOIN catalog k ON k.material_id = r.material_id
+WHERE r.bkey = {FIRST_SEEDED} AND r.rank BETWEEN (r.page_used - 1) * r.limit_used + 1 AND r.page_used * r.limit_used
+"""
+
+ORACLES["recommend_bundles"] = RECOMMEND_BUNDLES_SQL

@@ -8,7 +8,8 @@ statements answer the earliest valid logged request, as the jobs do.
 
 from __future__ import annotations
 
-from shelfwise.operators.catalog_sql import CATALOG_CTES, EDGE, TOKEN
+from shelfwise.operators.catalog_sql import (CATALOG_COLUMNS, CATALOG_CTES, EDGE, NESTED_CTES, TOKEN,
+                                             result_columns)
 
 
 def js_trim(expr: str) -> str:
@@ -299,3 +300,49 @@ ORACLES.update({
     "order_by_score": ORDER_BY_SCORE_SQL,
     "order_by_date": ORDER_BY_DATE_SQL,
 })
+
+
+_CONTENTS = "CASE WHEN f.ext IS NULL THEN NULL ELSE list_filter(m.contents, lambda c: c.extension = f.ext) END"
+_WIKIPEDIA = ("CASE WHEN COALESCE(f.wikipedia, false) THEN CASE WHEN f.wikipedia_limit > 0 "
+              "THEN m.wikipedia[1:f.wikipedia_limit] ELSE m.wikipedia END END")
+
+SEARCH_MATERIALS_SQL = REQUEST_CTES + NESTED_CTES + f"""
+SELECT {result_columns('CAST(r.rank AS INTEGER)', 'r.weight', _CONTENTS, _WIKIPEDIA)}
+FROM ranked r JOIN first_search f ON f.request_id = r.request_id JOIN catalog_full m ON m.material_id = r.material_id
+WHERE r.rank BETWEEN (f.page_used - 1) * f.limit_used + 1 AND f.page_used * f.limit_used
+"""
+
+WITH_CONTENTS_SQL = REQUEST_CTES + NESTED_CTES + f"""
+, f AS (SELECT * FROM {_first_with('ext IS NOT NULL')})
+SELECT m.material_id, CASE WHEN f.ext IS NULL THEN NULL
+       ELSE list_filter(m.contents, lambda c: c.extension = f.ext) END AS contents
+FROM catalog_full m LEFT JOIN f ON true
+"""
+
+WITH_CONCEPTS_SQL = REQUEST_CTES + NESTED_CTES + f"""
+, f AS (SELECT * FROM {_first_with('wikipedia_limit IS NOT NULL')})
+SELECT m.material_id, CASE WHEN (SELECT wikipedia_limit FROM f) > 0
+       THEN m.wikipedia[1:(SELECT wikipedia_limit FROM f)] ELSE m.wikipedia END AS wikipedia
+FROM catalog_full m
+"""
+
+GET_MATERIALS_SQL = REQUEST_CTES + NESTED_CTES + f"""
+, f AS (SELECT * FROM {_first_with('wikipedia IS NOT NULL')}),
+ids AS (SELECT DISTINCT material_id FROM material_changes WHERE material_id IS NOT NULL)
+SELECT {result_columns('CAST(NULL AS INTEGER)', '1.0', _CONTENTS, _WIKIPEDIA)}
+FROM catalog_full m LEFT JOIN f ON true WHERE m.material_id IN (SELECT material_id FROM ids)
+"""
+
+DELETE_MATERIALS_SQL = CATALOG_CTES + NESTED_CTES + f"""
+SELECT {CATALOG_COLUMNS} FROM catalog_full
+WHERE material_id NOT IN (SELECT material_id FROM material_changes
+                          WHERE lower(trim(op)) = 'delete' AND material_id IS NOT NULL)
+"""
+
+ORACLES.update({
+    "search_materials": SEARCH_MATERIALS_SQL,
+    "with_contents": WITH_CONTENTS_SQL,
+    "with_concepts": WITH_CONCEPTS_SQL,
+    "get_materials": GET_MATERIALS_SQL,
+    "delete_materials": DELETE_MATERIALS_SQL,
+})
