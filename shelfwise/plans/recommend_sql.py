@@ -118,28 +118,40 @@ BUNDLE_CONCEPT_PROFILES_SQL = bundle_ctes(ALL_PAGES) + """
 SELECT bkey AS website_url, sec_name, cnt AS count, boost, CAST(rank AS INTEGER) AS rank FROM profile
 """
 
-RECOMMEND_BATCH_SQL = bundle_ctes(LOGGED_BUNDLES) + """
+FALLBACK_CTES = bundle_ctes(LOGGED_BUNDLES) + """
 , seeded AS (SELECT DISTINCT bkey FROM seeds),
 by_search AS (
   SELECT r.request_id FROM reqs r
   WHERE r.url IS NOT NULL AND r.page_used IS NOT NULL AND r.status = 'ok'
     AND r.request_id NOT IN (SELECT bkey FROM seeded)
+),
+fallback_rows AS (
+  SELECT bkey AS request_id, CAST(rank AS INTEGER) AS rank, material_id, weight, 'recommend' AS source
+  FROM rranked
+  WHERE bkey NOT IN (SELECT request_id FROM by_search)
+    AND rank BETWEEN (page_used - 1) * limit_used + 1 AND page_used * limit_used
+  UNION ALL
+  SELECT request_id, CAST(rank AS INTEGER), material_id, weight, 'search'
+  FROM ranked
+  WHERE request_id IN (SELECT request_id FROM by_search)
+    AND rank BETWEEN (page_used - 1) * limit_used + 1 AND page_used * limit_used
 )
-SELECT bkey AS request_id, CAST(rank AS INTEGER) AS rank, material_id, weight, 'recommend' AS source
-FROM rranked
-WHERE bkey NOT IN (SELECT request_id FROM by_search)
-  AND rank BETWEEN (page_used - 1) * limit_used + 1 AND page_used * limit_used
-UNION ALL
-SELECT request_id, CAST(rank AS INTEGER), material_id, weight, 'search'
-FROM ranked
-WHERE request_id IN (SELECT request_id FROM by_search)
-  AND rank BETWEEN (page_used - 1) * limit_used + 1 AND page_used * limit_used
+"""
+
+RECOMMEND_BATCH_SQL = FALLBACK_CTES + "SELECT request_id, rank, material_id, weight, source FROM fallback_rows"
+
+RECOMMEND_WITH_FALLBACK_SQL = FALLBACK_CTES + """
+SELECT r.rank, r.weight, r.material_id, k.title, k.material_url AS url, k.website_url AS website, k.language,
+       k.type, k.provider_id, r.source
+FROM fallback_rows r JOIN catalog k ON k.material_id = r.material_id
+WHERE r.request_id = (SELECT min(bkey) FROM breqs)
 """
 
 ORACLES = {
     "recommend_all_bundles": RECOMMEND_ALL_BUNDLES_SQL,
     "bundle_concept_profiles": BUNDLE_CONCEPT_PROFILES_SQL,
     "recommend_batch": RECOMMEND_BATCH_SQL,
+    "recommend_with_fallback": RECOMMEND_WITH_FALLBACK_SQL,
 }
 
 # Single-page statements answer the earliest logged request whose page has seeds.
