@@ -28,12 +28,14 @@ POSTINGS_COLUMNS = ["field", "term", "material_id", "pos", "tf", "dl"]
 def store_index(materials: DataFrame, target: str) -> None:
     """Write the term tables of ``materials`` under ``target``.
 
-    Postings are range-partitioned on (field, term) and sorted, so a query's
-    ``term IN (...)`` filter skips most files and row groups.  Texts are
-    tokenized once: the statistics are derived from the written postings.
+    Postings are range-partitioned on (field, term, material_id) and sorted,
+    so a query's ``term IN (...)`` filter skips most files and row groups,
+    and a very common term is spread over several files instead of one task.
+    Texts are tokenized once: the statistics are derived from the written
+    postings.
     """
     spark = materials.sparkSession
-    postings = I.term_frequencies(materials).repartitionByRange("field", "term")
+    postings = I.term_frequencies(materials).repartitionByRange("field", "term", "material_id")
     store.write_table(postings, f"{target}/postings", sort_by=["field", "term", "material_id", "pos"])
     written = store.read_table(spark, f"{target}/postings").select(*POSTINGS_COLUMNS)
     store.write_table(I.term_stats(written), f"{target}/term_stats", sort_by=["field", "term"])

@@ -181,6 +181,5 @@ def search_images_job(spark: SparkSession, location: str) -> DataFrame:
     """
     images = images_table(spark, location)
     row = first_request(spark, location)
-    sources = [r["source"] for r in images.select("source").distinct()
-               .where(F.col("source") == F.lower("source")).collect()]
-    return IM.search_images(images, row["text"], sources, row["licenses"], row["limit"], row["page"])
+    lower_case_collection = F.col("source") == F.lower("source")
+    return IM.search_images(images, row["text"], lower_case_collection, row["licenses"], row["limit"], row["page"])

@@ -8,7 +8,7 @@ means no filter).  There is no hit threshold beyond a positive score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
@@ -56,10 +56,14 @@ def image_title_scores(images: DataFrame, text: str) -> DataFrame:
     return contrib.groupBy("id").agg(F.sum("w").alias("score"))
 
 
-def search_images(images: DataFrame, text: str, sources: list[str], licenses: list[str] | None = None,
+def search_images(images: DataFrame, text: str, sources: list[str] | Column, licenses: list[str] | None = None,
                   limit: int | None = None, page: int | None = None,
                   metadata_prefix: str = METADATA_PREFIX) -> DataFrame:
-    """One page of image hits in result form, ranked by title relevance."""
+    """One page of image hits in result form, ranked by title relevance.
+
+    ``sources`` is the allow-list of collections (exact names) or a predicate
+    on the images' columns.
+    """
     if text is None or not text.strip():
         raise ValueError("image search text is blank")
     lim = limit if limit is not None and 1 <= limit <= 99 else 20
@@ -67,7 +71,7 @@ def search_images(images: DataFrame, text: str, sources: list[str], licenses: li
         raise ValueError(f"negative page {page}")
     pg = page if page else 1
     lics = [x.lower() for x in (licenses or []) if x is not None and x.lower() != "cc"]
-    allowed = images.where(F.col("source").isin(list(sources)))
+    allowed = images.where(sources if isinstance(sources, Column) else F.col("source").isin(list(sources)))
     if lics:
         allowed = allowed.where(F.lower("license").isin(lics))
     scores = image_title_scores(images, text.strip())
