@@ -215,7 +215,7 @@ SELECT facet, CASE WHEN facet = 'providers' THEN lower(raw) ELSE raw END AS key,
 FROM raw WHERE raw IS NOT NULL GROUP BY facet, raw
 """
 
-ORACLES = {
+QUERY_SQL = {
     "resolve_urls": RESOLVE_URLS_SQL,
     "attach_metadata": ATTACH_METADATA_SQL,
     "attach_providers": ATTACH_PROVIDERS_SQL,
@@ -326,7 +326,7 @@ FORMAT_MATERIALS_SQL = CATALOG_CTES + NESTED_CTES + f"""
 SELECT {result_columns('CAST(NULL AS INTEGER)', '1.0', 'NULL', 'NULL')} FROM catalog_full m
 """
 
-ORACLES.update({
+QUERY_SQL.update({
     "nest_contents": NEST_CONTENTS_SQL,
     "format_materials": FORMAT_MATERIALS_SQL,
     "normalize_concepts": NORMALIZE_CONCEPTS_SQL,

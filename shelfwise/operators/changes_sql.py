@@ -32,4 +32,4 @@ SELECT seq, op, material_id,
 FROM parsed
 """
 
-ORACLES = {"validate_changes": VALIDATE_CHANGES_SQL}
+QUERY_SQL = {"validate_changes": VALIDATE_CHANGES_SQL}

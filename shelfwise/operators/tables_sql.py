@@ -53,7 +53,7 @@ SELECT id, title, description, creation_date, retrieved_date, type, mimetype, la
 WHERE id NOT IN (SELECT id FROM oer_materials)
 """
 
-ORACLES = {
+QUERY_SQL = {
     "select_where": SELECT_WHERE_SQL,
     "count_where": COUNT_WHERE_SQL,
     "update_where": UPDATE_WHERE_SQL,

@@ -45,4 +45,4 @@ FROM img_ranked i, first_search f
 WHERE i.rk BETWEEN (f.page_used - 1) * f.limit_used + 1 AND f.page_used * f.limit_used
 """
 
-ORACLES = {"format_images": FORMAT_IMAGES_SQL, "search_images": SEARCH_IMAGES_SQL}
+QUERY_SQL = {"format_images": FORMAT_IMAGES_SQL, "search_images": SEARCH_IMAGES_SQL}

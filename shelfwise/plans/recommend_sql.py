@@ -147,7 +147,7 @@ FROM fallback_rows r JOIN catalog k ON k.material_id = r.material_id
 WHERE r.request_id = (SELECT min(bkey) FROM breqs)
 """
 
-ORACLES = {
+QUERY_SQL = {
     "recommend_all_bundles": RECOMMEND_ALL_BUNDLES_SQL,
     "bundle_concept_profiles": BUNDLE_CONCEPT_PROFILES_SQL,
     "recommend_batch": RECOMMEND_BATCH_SQL,
@@ -187,7 +187,7 @@ SELECT n.hits AS total_hits, n.bundles AS total_bundles, CAST(ceil(n.hits / f.li
 FROM n, f
 """
 
-ORACLES.update({
+QUERY_SQL.update({
     "bundle_seeds": BUNDLE_SEEDS_SQL,
     "concept_profile": CONCEPT_PROFILE_SQL,
     "score_profile": SCORE_PROFILE_SQL,
@@ -203,4 +203,4 @@ FROM rranked r JOIN catalog k ON k.material_id = r.material_id
 WHERE r.bkey = {FIRST_SEEDED} AND r.rank BETWEEN (r.page_used - 1) * r.limit_used + 1 AND r.page_used * r.limit_used
 """
 
-ORACLES["recommend_bundles"] = RECOMMEND_BUNDLES_SQL
+QUERY_SQL["recommend_bundles"] = RECOMMEND_BUNDLES_SQL

@@ -28,4 +28,4 @@ FROM reqs r LEFT JOIN counts c ON c.request_id = r.request_id
 WHERE r.status = 'ok' AND r.request_id NOT IN (SELECT request_id FROM matched)
 """
 
-ORACLES = {"provider_coverage": PROVIDER_COVERAGE_SQL, "unmatched_search_requests": UNMATCHED_SEARCH_REQUESTS_SQL}
+QUERY_SQL = {"provider_coverage": PROVIDER_COVERAGE_SQL, "unmatched_search_requests": UNMATCHED_SEARCH_REQUESTS_SQL}

@@ -210,7 +210,7 @@ SELECT material_id, weight, CAST(row_number() OVER (ORDER BY weight DESC, materi
 FROM hits WHERE request_id = (SELECT request_id FROM first_search)
 """
 
-ORACLES = {
+QUERY_SQL = {
     "search_batch": SEARCH_BATCH_SQL,
     "search_batch_totals": SEARCH_BATCH_TOTALS_SQL,
     "search_batch_facets": SEARCH_BATCH_FACETS_SQL,
@@ -289,7 +289,7 @@ SELECT h.material_id, h.weight, CAST(row_number() OVER (
 FROM hits h WHERE h.request_id = (SELECT request_id FROM pick)
 """
 
-ORACLES.update({
+QUERY_SQL.update({
     "filter_type": FILTER_TYPE_SQL,
     "filter_suffix": FILTER_SUFFIX_SQL,
     "filter_licenses": FILTER_LICENSES_SQL,
@@ -339,7 +339,7 @@ WHERE material_id NOT IN (SELECT material_id FROM material_changes
                           WHERE lower(trim(op)) = 'delete' AND material_id IS NOT NULL)
 """
 
-ORACLES.update({
+QUERY_SQL.update({
     "search_materials": SEARCH_MATERIALS_SQL,
     "with_contents": WITH_CONTENTS_SQL,
     "with_concepts": WITH_CONCEPTS_SQL,
