@@ -119,11 +119,17 @@ def facets(hits: DataFrame, keys: list[str] | None = None, size: int | None = FA
     """
     keys = keys or []
     counts = facet_rows(hits, keys).groupBy(*keys, "facet", "raw").agg(F.count(F.lit(1)).alias("doc_count"))
+    return top_facets(counts, keys, size)
+
+
+def top_facets(counts: DataFrame, keys: list[str] | None = None, size: int | None = FACET_SIZE) -> DataFrame:
+    """From (keys..., facet, raw, doc_count): the top ``size`` buckets per facet, provider keys lower-cased."""
+    keys = keys or []
     if size is not None:
         w = Window.partitionBy(*keys, "facet").orderBy(F.col("doc_count").desc(), F.col("raw").asc())
         counts = counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= size)
     key = F.when(F.col("facet") == "providers", F.lower("raw")).otherwise(F.col("raw"))
-    return counts.select(*keys, "facet", key.alias("key"), "doc_count")
+    return counts.select(*keys, "facet", key.alias("key"), F.col("doc_count").cast("long").alias("doc_count"))
 
 
 # ------------------------------------------------------------------ result form

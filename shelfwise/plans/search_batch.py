@@ -29,15 +29,22 @@ from shelfwise.operators.index import CatalogIndex
 KEY = "request_id"
 
 
-def _recent_candidates(index: CatalogIndex, reqs: DataFrame, as_of: str = "asked_at") -> DataFrame:
+def recent_candidates(index: CatalogIndex, frame: DataFrame, keys: list[str] | None = None,
+                      as_of: str = "asked_at") -> DataFrame:
+    """(keys..., material_id) for materials created in each row's five-year window.
+
+    Each row lists the calendar years its window touches; materials are joined
+    on their creation year and the window is then cut exactly.
+    """
+    keys = keys or [KEY]
     start, end = S.recency_window(F.col(as_of))
-    years = reqs.select(KEY, F.explode(F.sequence(F.year(start), F.year(end))).alias("_year"),
-                        start.alias("_start"), end.alias("_end"))
+    years = frame.select(*keys, F.explode(F.sequence(F.year(start), F.year(end))).alias("_year"),
+                         start.alias("_start"), end.alias("_end"))
     facts = index.facts.where(F.col("creation_date").isNotNull()).select(
         "material_id", "creation_date", F.year("creation_date").alias("_year"))
     return (years.join(facts, "_year")
             .where((F.col("creation_date") >= F.col("_start")) & (F.col("creation_date") < F.col("_end")))
-            .select(KEY, "material_id"))
+            .select(*keys, "material_id"))
 
 
 def gated_candidates(index: CatalogIndex, reqs: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -59,7 +66,7 @@ def scored_pairs(index: CatalogIndex, reqs: DataFrame, text: str = "qtext", as_o
     none = F.lit(None).cast("double")
     others = gated_candidates(index, reqs)
     if with_recency:
-        others = others.unionByName(_recent_candidates(index, reqs, as_of))
+        others = others.unionByName(recent_candidates(index, reqs, [KEY], as_of))
     others = others.select(KEY, "material_id", none.alias("title"), none.alias("contents"), none.alias("concepts"))
     # Text matches carry their scores; other candidates add none.  One aggregation
     # on (request, material) merges them, so the scores are computed once.
@@ -108,24 +115,144 @@ def rank_within_requests(hits: DataFrame, keys: list[str] | None = None) -> Data
     return ranked.where((F.col("rank") >= first) & (F.col("rank") <= last))
 
 
+# ------------------------------------------------------------------ per-setting baselines
+#
+# A material that matches no query word scores only its recency bonus and
+# content gate, which depend on the request's day and options but not on the
+# request itself.  Requests sharing a *setting* (UTC day, filters, gate and
+# sort order) therefore share those hits, the *baseline*.  It is computed once
+# per setting: counted, faceted and ranked.  Each request adds only its own
+# text matches, so the work grows with the text matches and the settings,
+# never with requests x recent materials.
+
+SETTING = "setting"
+SETTING_COLUMNS = ["type_group", "suffixes", "lic", "langs", "clangs", "ext", "pids", "sort_col"]
+# The baseline of one setting is ranked in this many hash buckets first, so no
+# task sorts a whole baseline.
+RANK_BUCKETS = 32
+
+HIT_COLUMNS = ["material_id", "weight", "creation_date", "retrieved_date", "sort_col", "language", "type",
+               "license_short", "provider_name"]
+
+
+def with_setting(reqs: DataFrame) -> DataFrame:
+    """Valid requests with their setting key (a JSON text of the day and the options)."""
+    ok = reqs.where(F.col("status") == "ok")
+    day = F.to_date("asked_at")
+    return (ok.withColumn("_day", day)
+            .withColumn(SETTING, F.to_json(F.struct(day.alias("day"), *SETTING_COLUMNS))))
+
+
+def _scored(pairs: DataFrame, as_of: Column, min_score: float) -> DataFrame:
+    qualifies = S.has_content(F.col("content_keys"), F.col("ext"), F.col("clangs"))
+    parts = [F.coalesce(F.col(f), F.lit(0.0)) for f in ("title", "contents", "concepts")]
+    parts += [S.recency_score(F.col("creation_date"), as_of),
+              S.gate_score(F.col("gate_idf"), qualifies, F.col("clangs"))]
+    total = sum(parts, F.lit(0.0))
+    weighted = pairs.withColumn("weight", S.round_weight(total))
+    return (weighted.where(FL.request_condition_columns() & (F.col("weight") >= F.lit(min_score)))
+            .withColumn("license_short", F.col("license.short_name")))
+
+
+def baseline_hits(index: CatalogIndex, reqs: DataFrame, min_score: float = FL.MIN_SCORE) -> DataFrame:
+    """(setting, hit columns...): per setting, the hits of a request whose text matches nothing."""
+    settings = (reqs.select(SETTING, "_day", *SETTING_COLUMNS).dropDuplicates([SETTING])
+                .withColumn("_as_of", F.col("_day").cast("timestamp")))
+    cands = (recent_candidates(index, settings, [SETTING], "_as_of")
+             .unionByName(gated_candidates(index, settings, [SETTING])).distinct())
+    gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
+    pairs = (cands.join(settings.join(F.broadcast(gates), "ext", "left"), SETTING).join(index.facts, "material_id")
+             .select("*", *[F.lit(None).cast("double").alias(f) for f in ("title", "contents", "concepts")]))
+    return _scored(pairs, F.col("_as_of"), min_score).select(SETTING, *HIT_COLUMNS)
+
+
+def text_hits(index: CatalogIndex, reqs: DataFrame, min_score: float = FL.MIN_SCORE) -> DataFrame:
+    """(request_id, setting, hit columns..., paging): hits among each request's text matches."""
+    scores = S.material_scores(index, S.query_terms(reqs, KEY, "qtext"), key=KEY)
+    gates = S.gate_weights(index).withColumnRenamed("extension", "ext")
+    req_cols = reqs.select(KEY, SETTING, "asked_at", "limit_used", "page_used", *SETTING_COLUMNS) \
+        .join(F.broadcast(gates), "ext", "left")
+    pairs = scores.join(req_cols, KEY).join(index.facts, "material_id")
+    return _scored(pairs, F.col("asked_at"), min_score).select(KEY, SETTING, *HIT_COLUMNS,
+                                                               "limit_used", "page_used")
+
+
+def _parts(index: CatalogIndex, requests: DataFrame, normalized: bool = False):
+    reqs = with_setting(requests if normalized else FL.normalized_request_columns(requests))
+    base = baseline_hits(index, reqs)
+    text = text_hits(index, reqs)
+    # Text hits that are also baseline hits of their setting are counted once.
+    overlap = text.join(base.select(SETTING, "material_id"), [SETTING, "material_id"], "left_semi")
+    return reqs, base, text, overlap
+
+
+def _counts(frame: DataFrame, key: str, name: str) -> DataFrame:
+    return frame.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def batch_pages(index: CatalogIndex, requests: DataFrame, normalized: bool = False) -> DataFrame:
+    """(request_id, rank, material_id, weight) for the page of every valid request.
+
+    A request's page is drawn from its text hits and the first
+    (last rank + overlap) baseline hits of its setting, which always contain
+    the baseline rows the page needs.
+    """
+    reqs, base, text, overlap = _parts(index, requests, normalized)
+    last = F.col("page_used").cast("long") * F.col("limit_used")
+    depth = (reqs.select(KEY, SETTING, last.alias("_last"))
+             .join(_counts(overlap, KEY, "_overlap"), KEY, "left")
+             .select(KEY, SETTING, (F.col("_last") + F.coalesce("_overlap", F.lit(0))).alias("_depth")))
+    setting_depth = depth.groupBy(SETTING).agg(F.max("_depth").alias("_sdepth"))
+    order = [sort_key().desc_nulls_last(), F.col("weight").desc(), F.col("material_id").asc()]
+    bucketed = (base.join(setting_depth, SETTING)
+                .withColumn("_bucket", F.pmod(F.xxhash64("material_id"), F.lit(RANK_BUCKETS))))
+    in_bucket = Window.partitionBy(SETTING, "_bucket").orderBy(*order)
+    in_setting = Window.partitionBy(SETTING).orderBy(*order)
+    top = (bucketed.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_r") <= F.col("_sdepth"))
+           .withColumn("_r", F.row_number().over(in_setting)).where(F.col("_r") <= F.col("_sdepth")))
+    paging = reqs.select(KEY, "limit_used", "page_used")
+    from_base = (depth.join(top, SETTING).where(F.col("_r") <= F.col("_depth"))
+                 .join(text.select(KEY, "material_id"), [KEY, "material_id"], "left_anti")
+                 .join(paging, KEY).select(KEY, *HIT_COLUMNS, "limit_used", "page_used"))
+    rows = text.select(KEY, *HIT_COLUMNS, "limit_used", "page_used").unionByName(from_base)
+    return rank_within_requests(rows).select(KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
+
+
 def search_batch(index: CatalogIndex, requests: DataFrame) -> DataFrame:
     """(request_id, rank, material_id, weight) for the page of every valid request."""
-    reqs = FL.normalized_request_columns(requests)
-    hits = batch_hits(index, reqs)
-    return rank_within_requests(hits).select(KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
+    return batch_pages(index, requests)
 
 
 def search_batch_totals(index: CatalogIndex, requests: DataFrame) -> DataFrame:
-    """Status and totals of every request; zero-hit requests still get their row."""
-    reqs = FL.normalized_request_columns(requests)
-    counts = batch_hits(index, reqs).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    joined = reqs.select(KEY, "status", "limit_used", "page_used").join(counts, KEY, "left")
-    n = F.coalesce("_n", F.lit(0))
-    return joined.select(KEY, "status", *R.totals_columns(n, F.col("limit_used"), F.col("page_used"),
+    """Status and totals of every request; zero-hit requests still get their row.
+
+    total = text hits + baseline hits of the setting - text hits that are both.
+    """
+    all_reqs = FL.normalized_request_columns(requests)
+    reqs, base, text, overlap = _parts(index, all_reqs, normalized=True)
+    n = (reqs.select(KEY, SETTING).join(_counts(base, SETTING, "_b"), SETTING, "left")
+         .join(_counts(text, KEY, "_t"), KEY, "left").join(_counts(overlap, KEY, "_o"), KEY, "left")
+         .select(KEY, (F.coalesce("_b", F.lit(0)) + F.coalesce("_t", F.lit(0)) - F.coalesce("_o", F.lit(0)))
+                 .alias("_n")))
+    joined = all_reqs.select(KEY, "status", "limit_used", "page_used").join(n, KEY, "left")
+    total = F.coalesce("_n", F.lit(0))
+    return joined.select(KEY, "status", *R.totals_columns(total, F.col("limit_used"), F.col("page_used"),
                                                           valid=F.col("status") == "ok"))
 
 
 def search_batch_facets(index: CatalogIndex, requests: DataFrame) -> DataFrame:
-    """Top-10 facet buckets of every valid request with hits."""
-    reqs = FL.normalized_request_columns(requests)
-    return R.facets(batch_hits(index, reqs), keys=[KEY])
+    """Top-10 facet buckets of every valid request with hits.
+
+    Bucket counts are the setting's baseline counts plus the request's text
+    hits minus the hits that are both; only requests x facet keys are expanded.
+    """
+    reqs, base, text, overlap = _parts(index, requests)
+    base_counts = (R.facet_rows(base, [SETTING]).groupBy(SETTING, "facet", "raw")
+                   .agg(F.count(F.lit(1)).alias("c")))
+    per_request = reqs.select(KEY, SETTING).join(base_counts, SETTING).select(KEY, "facet", "raw", "c")
+    plus = R.facet_rows(text, [KEY]).withColumn("c", F.lit(1))
+    minus = R.facet_rows(overlap, [KEY]).withColumn("c", F.lit(-1))
+    counts = (per_request.unionByName(plus).unionByName(minus)
+              .groupBy(KEY, "facet", "raw").agg(F.sum("c").alias("doc_count"))
+              .where(F.col("doc_count") > 0))
+    return R.top_facets(counts, [KEY])

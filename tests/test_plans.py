@@ -50,3 +50,26 @@ def test_batch_rows_equal_single_searches(spark, data_dir):
         expected = sorted((r["rank"], r["material_id"], r["weight"]) for r in single.collect())
         got = sorted((r["rank"], r["material_id"], r["weight"]) for r in batch if r["request_id"] == row["request_id"])
         assert got == expected, row["request_id"]
+
+
+def test_setting_baselines_equal_exhaustive_pairs(spark, data_dir):
+    """Pages and totals from per-setting baselines equal those from scoring every (request, material) pair.
+
+    Each logged request is repeated with the same day and options but the next page, so settings are shared
+    and deeper pages draw further into the baseline.
+    """
+    from pyspark.sql import functions as F
+
+    location = str(data_dir / "sf0.01")
+    index = stored_index(spark, location)
+    reqs = logged_requests(spark, location)
+    more = reqs.withColumn("request_id", F.col("request_id") + 100000).withColumn(
+        "page", F.when(F.col("page") >= 0, F.coalesce(F.col("page"), F.lit(1)) + 1).otherwise(F.col("page")))
+    both = reqs.unionByName(more)
+    norm = FL.normalized_request_columns(both)
+    exhaustive = SB.rank_within_requests(SB.batch_hits(index, norm)).select("request_id", "rank", "material_id", "weight")
+    assert sorted(map(tuple, SB.search_batch(index, both).collect())) == sorted(map(tuple, exhaustive.collect()))
+    counts = {r[0]: r[1] for r in SB.batch_hits(index, norm).groupBy("request_id").count().collect()}
+    totals = {r["request_id"]: r["total_hits"] for r in SB.search_batch_totals(index, both).collect()
+              if r["status"] == "ok"}
+    assert totals == {k: counts.get(k, 0) for k in totals}
