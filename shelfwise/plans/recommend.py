@@ -210,7 +210,7 @@ def recommend_with_fallback(index: CatalogIndex, requests: DataFrame) -> DataFra
     hits = recommend_hits(index, by_profile, keys, seeds, prof_scores)
     rec_rows = paged(ranked_bundles(hits, keys)).select(*keys, "rank", "material_id", "weight",
                                                        F.lit("recommend").alias("source"))
-    search_rows = SB.batch_pages(index, by_search, normalized=True).select(
+    search_rows = SB.pages(index, by_search, normalized=True).select(
         *keys, "rank", "material_id", "weight", F.lit("search").alias("source"))
     return rec_rows.unionByName(search_rows)
 

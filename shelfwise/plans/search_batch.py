@@ -218,35 +218,70 @@ def batch_pages(index: CatalogIndex, requests: DataFrame, normalized: bool = Fal
     return rank_within_requests(rows).select(KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
 
 
-def search_batch(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+# Per-setting baselines pay off when settings are shared; with (nearly) one
+# setting per request both forms do the same work and the direct pairs are
+# cheaper to plan.  The choice reads one small aggregate of the request table.
+MIN_SHARING = 2.0
+
+
+def use_baselines(requests: DataFrame, normalized: bool = False) -> bool:
+    """True when the valid requests share their settings at least ``MIN_SHARING`` times on average."""
+    reqs = with_setting(requests if normalized else FL.normalized_request_columns(requests))
+    row = reqs.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(SETTING).alias("s")).first()
+    return bool(row["s"]) and row["n"] >= MIN_SHARING * row["s"]
+
+
+def _choose(strategy: str, requests: DataFrame, normalized: bool = False) -> bool:
+    if strategy not in ("auto", "baselines", "pairs"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return strategy == "baselines" or (strategy == "auto" and use_baselines(requests, normalized))
+
+
+def pages(index: CatalogIndex, requests: DataFrame, normalized: bool = False, strategy: str = "auto") -> DataFrame:
     """(request_id, rank, material_id, weight) for the page of every valid request."""
-    return batch_pages(index, requests)
+    if _choose(strategy, requests, normalized):
+        return batch_pages(index, requests, normalized)
+    reqs = requests if normalized else FL.normalized_request_columns(requests)
+    return rank_within_requests(batch_hits(index, reqs)).select(
+        KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
 
 
-def search_batch_totals(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+def search_batch(index: CatalogIndex, requests: DataFrame, strategy: str = "auto") -> DataFrame:
+    """(request_id, rank, material_id, weight) for the page of every valid request."""
+    return pages(index, requests, strategy=strategy)
+
+
+def search_batch_totals(index: CatalogIndex, requests: DataFrame, strategy: str = "auto") -> DataFrame:
     """Status and totals of every request; zero-hit requests still get their row.
 
-    total = text hits + baseline hits of the setting - text hits that are both.
+    With baselines: total = text hits + baseline hits of the setting - text hits that are both.
     """
     all_reqs = FL.normalized_request_columns(requests)
-    reqs, base, text, overlap = _parts(index, all_reqs, normalized=True)
-    n = (reqs.select(KEY, SETTING).join(_counts(base, SETTING, "_b"), SETTING, "left")
-         .join(_counts(text, KEY, "_t"), KEY, "left").join(_counts(overlap, KEY, "_o"), KEY, "left")
-         .select(KEY, (F.coalesce("_b", F.lit(0)) + F.coalesce("_t", F.lit(0)) - F.coalesce("_o", F.lit(0)))
-                 .alias("_n")))
+    if _choose(strategy, all_reqs, normalized=True):
+        reqs, base, text, overlap = _parts(index, all_reqs, normalized=True)
+        n = (reqs.select(KEY, SETTING).join(_counts(base, SETTING, "_b"), SETTING, "left")
+             .join(_counts(text, KEY, "_t"), KEY, "left").join(_counts(overlap, KEY, "_o"), KEY, "left")
+             .select(KEY, (F.coalesce("_b", F.lit(0)) + F.coalesce("_t", F.lit(0)) - F.coalesce("_o", F.lit(0)))
+                     .alias("_n")))
+    else:
+        n = _counts(batch_hits(index, all_reqs), KEY, "_n")
     joined = all_reqs.select(KEY, "status", "limit_used", "page_used").join(n, KEY, "left")
     total = F.coalesce("_n", F.lit(0))
     return joined.select(KEY, "status", *R.totals_columns(total, F.col("limit_used"), F.col("page_used"),
                                                           valid=F.col("status") == "ok"))
 
 
-def search_batch_facets(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+def search_batch_facets(index: CatalogIndex, requests: DataFrame, strategy: str = "auto") -> DataFrame:
     """Top-10 facet buckets of every valid request with hits.
 
-    Bucket counts are the setting's baseline counts plus the request's text
-    hits minus the hits that are both; only requests x facet keys are expanded.
+    With baselines, bucket counts are the setting's baseline counts plus the
+    request's text hits minus the hits that are both; only requests x facet
+    keys are expanded.
     """
-    reqs, base, text, overlap = _parts(index, requests)
+    all_reqs = FL.normalized_request_columns(requests)
+    if not _choose(strategy, all_reqs, normalized=True):
+        return R.facets(batch_hits(index, all_reqs), keys=[KEY])
+    reqs, base, text, overlap = _parts(index, all_reqs, normalized=True)
     base_counts = (R.facet_rows(base, [SETTING]).groupBy(SETTING, "facet", "raw")
                    .agg(F.count(F.lit(1)).alias("c")))
     per_request = reqs.select(KEY, SETTING).join(base_counts, SETTING).select(KEY, "facet", "raw", "c")

@@ -68,8 +68,14 @@ def test_setting_baselines_equal_exhaustive_pairs(spark, data_dir):
     both = reqs.unionByName(more)
     norm = FL.normalized_request_columns(both)
     exhaustive = SB.rank_within_requests(SB.batch_hits(index, norm)).select("request_id", "rank", "material_id", "weight")
-    assert sorted(map(tuple, SB.search_batch(index, both).collect())) == sorted(map(tuple, exhaustive.collect()))
+    expected = sorted(map(tuple, exhaustive.collect()))
+    for strategy in ("baselines", "pairs", "auto"):
+        assert sorted(map(tuple, SB.search_batch(index, both, strategy).collect())) == expected, strategy
     counts = {r[0]: r[1] for r in SB.batch_hits(index, norm).groupBy("request_id").count().collect()}
-    totals = {r["request_id"]: r["total_hits"] for r in SB.search_batch_totals(index, both).collect()
-              if r["status"] == "ok"}
-    assert totals == {k: counts.get(k, 0) for k in totals}
+    for strategy in ("baselines", "pairs"):
+        totals = {r["request_id"]: r["total_hits"] for r in SB.search_batch_totals(index, both, strategy).collect()
+                  if r["status"] == "ok"}
+        assert totals == {k: counts.get(k, 0) for k in totals}, strategy
+    facets = [sorted(map(tuple, SB.search_batch_facets(index, both, strategy).collect()))
+              for strategy in ("baselines", "pairs")]
+    assert facets[0] == facets[1]
