@@ -33,6 +33,7 @@ BAND_ROWS = 6           # hashes that must agree in a band
 BLOCK_SHINGLES = 2_000_000
 BITMAP_WORDS = 32       # 64-bit words of a token bitmap
 LEAF, FANOUT = 16, 8
+FILTER_BITS = 1 << 24
 
 
 def bands_for(percent: int) -> int:
@@ -174,6 +175,21 @@ def _links(width: int, percent: int):
     return links
 
 
+def only_possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not in ``wanted``, so that fewer texts are shuffled to a join.
+
+    The wanted ids set bits of a bitmap of FILTER_BITS, which is broadcast as a table of
+    64-bit words.  Its size is fixed; with very many ids it only lets more rows through.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    mask = F.expr("shiftleft(1L, cast(_bit % 64 as int))")
+    words = (wanted.select(bit.alias("_bit")).groupBy(F.floor(F.col("_bit") / 64).alias("_word"))
+             .agg(F.bit_or(mask).alias("_bits")))
+    return (docs.withColumn("_bit", bit).withColumn("_word", F.floor(F.col("_bit") / 64))
+            .join(F.broadcast(words), "_word").where(F.col("_bits").bitwiseAND(mask) != 0)
+            .drop("_word", "_bit", "_bits"))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one per row of ``documents`` (doc_id bigint, text).
 
@@ -191,7 +207,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     named = sets.where("node is not null and doc_id is not null")
 
     # Rough groups: every node is tied to the smallest node of each of its bands.
-    in_band = named.select("node", F.explode("bands").alias("band")).distinct()
+    in_band = (named.groupBy("node").agg(F.first("bands").alias("bands"))
+               .select("node", F.explode("bands").alias("band")).repartition("band"))
     leads = in_band.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(in_band.join(leads.select("band", "a"), "band")
                                   .select("a", F.col("node").alias("b")))
@@ -208,7 +225,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
              .where("blocks = 1 or block != other")
              .select("doc_id", "node", "component", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
-    found = (docs.join(parts, "doc_id").groupBy("component", "low", "high")
+    found = (only_possible(docs, chosen).join(parts, "doc_id").groupBy("component", "low", "high")
              .applyInArrow(_links(width, percent), "a bigint, b bigint"))
     joined = connected_components(found)
 
