@@ -166,10 +166,13 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _links(width: int, percent: int):
     def links(table: pa.Table) -> pa.Table:
-        values, begin = shingle_sets(table.column("text"), width)
+        sets: list[np.ndarray] = []
+        for batch in slices(iter(table.to_batches()), "text"):
+            values, begin = shingle_sets(batch.column("text"), width)
+            sets += [values[i:j] for i, j in zip(begin[:-1], begin[1:])]
         nodes = table.column("node").to_numpy()
-        order = np.argsort(np.diff(begin), kind="stable")
-        first = linked([values[begin[i]:begin[i + 1]] for i in order], percent)
+        order = np.argsort([len(s) for s in sets], kind="stable")
+        first = linked([sets[i] for i in order], percent)
         a, b = nodes[order], nodes[order[first]]
         return pa.table({"a": pa.array(a[a != b], pa.int64()), "b": pa.array(b[a != b], pa.int64())})
     return links

@@ -94,7 +94,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals[name] = totals.get(name, 0) + row
     for name, row in totals.items():
         at = np.flatnonzero(row)
-        yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(row[at])],
+        yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(row[at])],
                                          names=["lang", "at", "n"])
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 SLICE_ROWS = 2_000
 
 _SPACE = np.zeros(256, dtype=bool)

@@ -6,7 +6,7 @@ from shelfwise.llm import mixing
 
 def test_targets_share_out_what_small_sources_cannot_take():
     assert mixing.target_words([100, 100, 100]) == pytest.approx([200, 500 / 3, 250 / 3])
-    assert mixing.target_words([10, 1000, 1000]) == pytest.approx([20, 1990, 1005])
+    assert mixing.target_words([10, 1000, 1000]) == pytest.approx([20, 2995 * 2 / 3, 2995 / 3])
     assert mixing.target_words([0, 0]) == [0, 0] and mixing.target_words([]) == []
 
 
