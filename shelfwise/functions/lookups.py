@@ -257,13 +257,3 @@ LANGUAGE_NAMES: dict[str, str] = {
     "vo": "Volapük", "wa": "Walloon", "wo": "Wolof", "xh": "Xhosa", "yi": "Yiddish",
     "yo": "Yoruba", "za": "Zhuang", "zh": "Chinese", "zu": "Zulu",
 }
-
-# Image collections the catalog service may show, as its configuration lists them.
-IMAGE_SOURCES: list[str] = [
-    "wikimedia", "thorvaldsensmuseum", "thingiverse", "svgsilh", "statensmuseum",
-    "spacex", "smithsonian", "sketchfab", "sciencemuseum", "rijksmuseum", "rawpixel",
-    "phylopic", "nypl", "nasa", "museumsvictoria", "met", "mccordmuseum", "iha",
-    "geographorguk", "floraon", "flickr", "europeana", "eol", "digitaltmuseum",
-    "deviantart", "clevelandmuseum", "brooklynmuseum", "bio_diversity", "behance",
-    "animaldiversity", "WoRMS", "CAPL", "500px",
-]

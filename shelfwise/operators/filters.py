@@ -192,7 +192,7 @@ def normalized_request_columns(requests: DataFrame) -> DataFrame:
         _lower_array("languages").alias("langs"),
         _lower_array("content_languages").alias("clangs"),
         S.valid_extension(F.col("content_extension")).alias("ext"),
-        F.when(F.size("provider_ids") > 0, F.col("provider_ids")).alias("pids"),
+        F.when(F.size(F.array_compact("provider_ids")) > 0, F.array_compact("provider_ids")).alias("pids"),
         F.when(sort.isin(*SORT_COLUMNS), sort).alias("sort_col"),
         F.when(lim.between(1, MAX_LIMIT), lim).otherwise(F.lit(DEFAULT_LIMIT)).alias("limit_used"),
         F.when(page.isNull() | (page == 0), F.lit(1)).when(page > 0, page).alias("page_used"),
@@ -202,7 +202,8 @@ def normalized_request_columns(requests: DataFrame) -> DataFrame:
 
 
 def _lower_array(name: str) -> Column:
-    c = F.col(name)
+    """Lower-cased items of a list, without nulls; a list with none left is no condition."""
+    c = F.array_compact(F.col(name))
     return F.when(F.size(c) > 0, F.transform(c, lambda x: F.lower(x)))
 
 

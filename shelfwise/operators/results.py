@@ -50,7 +50,12 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
 
 
 def page_of(hits: DataFrame, order: list[Column], offset: int, limit: int) -> DataFrame:
-    """The rows of one page of an ordered hit set, with their overall rank."""
+    """The rows of one page of an ordered hit set, with their overall rank.
+
+    A page beyond the largest row number that Spark can skip to is empty.
+    """
+    if offset + limit >= 2**31:
+        return hits.limit(0).withColumn("rank", F.lit(0))
     page = hits.orderBy(*order).offset(offset).limit(limit) if offset else hits.orderBy(*order).limit(limit)
     return page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
 

@@ -12,7 +12,7 @@ from shelfwise.operators import tables as TB
 from shelfwise.plans import images as IM
 from shelfwise.plans.catalog import stored_index, stored_target
 from shelfwise.plans.request_jobs import first_request
-from shelfwise.session import configure
+from shelfwise.session import configure, work_dir
 from shelfwise.sources import store
 from shelfwise.sources.tables import read_table
 
@@ -139,16 +139,26 @@ def count_where_job(spark: SparkSession, location: str) -> DataFrame:
     return TB.count_where(oer_materials(spark, location), EXAMPLE_CONDITIONS)
 
 
+def touched_rows_target(spark: SparkSession, operation: str) -> str:
+    """Stored table with the rows that the last run of a table operation changed, removed or refused."""
+    return f"{work_dir(spark)}/shelfwise/touched-rows/{operation}"
+
+
+def _report(result: tuple[DataFrame, DataFrame], operation: str) -> DataFrame:
+    """Store the rows that an operation touched and return the table after it."""
+    new, touched = result
+    store.write_table(touched, touched_rows_target(new.sparkSession, operation))
+    return new
+
+
 def update_where_job(spark: SparkSession, location: str) -> DataFrame:
     """Normalize the miscased language code 'EN' to 'en'."""
-    new, _ = TB.update_where(oer_materials(spark, location), {"language": "en"}, {"language": "EN"})
-    return new
+    return _report(TB.update_where(oer_materials(spark, location), {"language": "en"}, {"language": "EN"}), "update_where")
 
 
 def delete_where_job(spark: SparkSession, location: str) -> DataFrame:
     """Remove materials whose license is the empty text."""
-    new, _ = TB.delete_where(oer_materials(spark, location), {"license": ""})
-    return new
+    return _report(TB.delete_where(oer_materials(spark, location), {"license": ""}), "delete_where")
 
 
 def select_json_key_job(spark: SparkSession, location: str) -> DataFrame:
@@ -173,15 +183,13 @@ def put_rows(valid: DataFrame) -> DataFrame:
 
 
 def insert_rows_job(spark: SparkSession, location: str) -> DataFrame:
-    new, _ = TB.insert_rows(oer_materials(spark, location), put_rows(valid_changes(spark, location)).drop("supplied"),
-                            key="id", order="seq")
-    return new
+    return _report(TB.insert_rows(oer_materials(spark, location), put_rows(valid_changes(spark, location)).drop("supplied"),
+                            key="id", order="seq"), "insert_rows")
 
 
 def upsert_rows_job(spark: SparkSession, location: str) -> DataFrame:
-    new, _ = TB.upsert_rows(oer_materials(spark, location), put_rows(valid_changes(spark, location)),
-                            key="id", order="seq")
-    return new
+    return _report(TB.upsert_rows(oer_materials(spark, location), put_rows(valid_changes(spark, location)),
+                            key="id", order="seq"), "upsert_rows")
 
 
 # ------------------------------------------------------------------ images

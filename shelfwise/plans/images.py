@@ -76,7 +76,7 @@ def search_images(images: DataFrame, text: str, sources: list[str] | Column, lic
         allowed = allowed.where(F.lower("license").isin(lics))
     scores = image_title_scores(images, text.strip())
     hits = allowed.join(scores, "id").where(F.col("score") > 0).withColumn("weight", S.round_weight(F.col("score")))
-    order = [F.col("weight").desc(), F.col("id").asc()]
+    order = [F.col("score").desc(), F.col("id").asc()]
     page_rows = hits.orderBy(*order).offset((pg - 1) * lim).limit(lim) if pg > 1 else hits.orderBy(*order).limit(lim)
     page_rows = page_rows.withColumn("_rank", F.row_number().over(Window.orderBy(*order)) + (pg - 1) * lim)
     return format_images(page_rows, metadata_prefix, weight=F.col("weight"), rank=F.col("_rank"))

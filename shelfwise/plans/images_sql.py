@@ -35,11 +35,11 @@ img_scores AS (
 ),
 img_lics AS (SELECT list_filter(COALESCE(lic, []), lambda x: x <> 'cc') AS l FROM first_search),
 img_hits AS (
-  SELECT i.*, round(sc.score, 6) AS weight FROM images i JOIN img_scores sc ON sc.id = i.id, img_lics lics
+  SELECT i.*, sc.score AS exact_score, round(sc.score, 6) AS weight FROM images i JOIN img_scores sc ON sc.id = i.id, img_lics lics
   WHERE sc.score > 0 AND i.source = lower(i.source)
     AND (len(lics.l) = 0 OR list_contains(lics.l, lower(i.license)))
 ),
-img_ranked AS (SELECT *, row_number() OVER (ORDER BY weight DESC, id) AS rk FROM img_hits)
+img_ranked AS (SELECT *, row_number() OVER (ORDER BY exact_score DESC, id) AS rk FROM img_hits)
 SELECT {_result('CAST(i.rk AS INTEGER)', 'i.weight')}
 FROM img_ranked i, first_search f
 WHERE i.rk BETWEEN (f.page_used - 1) * f.limit_used + 1 AND f.page_used * f.limit_used

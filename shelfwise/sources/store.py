@@ -4,7 +4,8 @@ A stored table is a folder of versions plus a small pointer file naming the
 current one.  A new version is written in full to a folder of its own and the
 pointer moves only after the write succeeded, so readers never see a half
 written table and a failed write leaves the previous version readable.
-Superseded versions that this writer itself made are removed afterwards.
+Superseded versions stay, so a DataFrame read from one keeps working; remove old
+version folders when no job can still be reading them.
 """
 
 from __future__ import annotations
@@ -61,18 +62,15 @@ def current_version(spark: SparkSession, target: str) -> str | None:
 
 
 def write_table(df: DataFrame, target: str, sort_by: list[str] | None = None,
-                version: str | None = None, partitions: int | None = None,
-                remove_previous: bool = True) -> str:
+                version: str | None = None, partitions: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``target`` and publish it.
 
     ``version`` names the version folder; writing the same version twice (a
     replayed micro-batch) simply rewrites it.  Rows are sorted by ``sort_by``
-    within each file.  The superseded version is removed unless
-    ``remove_previous`` is false.  Returns the version folder.
+    within each file.  The superseded version is kept.  Returns the version folder.
     """
     spark = df.sparkSession
     version = version or f"v-{uuid.uuid4().hex}"
-    previous = _read_pointer(spark, target)
     out = df
     if partitions:
         out = out.repartition(partitions)
@@ -80,9 +78,6 @@ def write_table(df: DataFrame, target: str, sort_by: list[str] | None = None,
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").parquet(f"{target}/{version}")
     _write_pointer(spark, target, version)
-    if remove_previous and previous and previous != version:
-        jvm, fs, _ = _jvm_fs(spark, target)
-        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{target}/{previous}"), True)
     return f"{target}/{version}"
 
 

@@ -155,3 +155,15 @@ def test_put_records_from_json_files(spark, tmp_path):
     assert list(rows) == [7] and rows[7]["title"] == "New title" and rows[7]["type"] == "text"
     assert rows[7]["license"]["short_name"] == "unlicensed"
     assert sorted(r["reason"] for r in rejects.collect()) == ["bad_json", "bad_record", "bad_record"]
+
+
+def test_null_list_items_are_no_condition(spark):
+    rows = spark.createDataFrame([(["BY", None], [None, 3]), ([None], [None])], "licenses array<string>, provider_ids array<bigint>")
+    got = rows.select(FL._lower_array("licenses"), FL._lower_array("licenses").isNull()).collect()
+    assert [tuple(r) for r in got] == [(["by"], False), (None, True)]
+
+
+def test_page_beyond_the_last_row_number_is_empty(spark):
+    hits = spark.range(3)
+    assert R.page_of(hits, [F.col("id")], 2**31, 20).count() == 0
+    assert [r["rank"] for r in R.page_of(hits, [F.col("id")], 2, 20).collect()] == [3]
