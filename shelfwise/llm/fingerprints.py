@@ -103,17 +103,21 @@ def with_next(documents: DataFrame) -> DataFrame:
     low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = max(1, ((high or 0) - (low or 0)) * ORDER_ROWS // max(rows, 1))
     docs = docs.withColumn("slot", F.floor((F.lit(high or 0) - F.col("doc_id")) / F.lit(width)))
+    # One shuffle by slot serves the rows in order and the first row of each slot.
+    docs = docs.repartition("slot")
     order = [F.desc("doc_id"), F.xxhash64("text")]
     inside = docs.select("*", *[F.lead(c).over(Window.partitionBy("slot").orderBy(*order)).alias(f"next_{n}")
                                 for c, n in (("doc_id", "id"), ("text", "text"))])
-    tops = docs.groupBy("slot").agg(F.max("doc_id").alias("top"))
+    heads = docs.groupBy("slot").agg(F.max(F.struct("doc_id", (-F.xxhash64("text").cast("decimal(20)")).alias("tie"),
+                                                    "text")).alias("head"))
     around = Window.orderBy("slot")         # one row per slot
-    tops = tops.select("slot", F.coalesce(F.lead("top").over(around), F.lit(high)).alias("after"))
-    heads = (docs.join(tops.select(F.col("after").alias("doc_id"), F.col("slot").alias("before")), "doc_id")
-             .groupBy("before").agg(F.min_by("text", F.xxhash64("text")).alias("head")))
-    return (inside.join(tops, "slot").join(heads, F.col("slot") == F.col("before"), "left")
-            .select("doc_id", "text", F.coalesce("next_id", "after").alias("next_id"),
-                    F.when(F.col("next_id").isNull(), F.col("head")).otherwise(F.col("next_text")).alias("next_text")))
+    slots = heads.select("slot").withColumn("after", F.lead("slot").over(around)).withColumn(
+        "after", F.coalesce("after", F.first("slot").over(around)))
+    heads = slots.join(heads.withColumnRenamed("slot", "after"), "after").select("slot", "head")
+    last = F.col("next_id").isNull()
+    return inside.join(heads, "slot").select(
+        "doc_id", "text", F.when(last, F.col("head.doc_id")).otherwise(F.col("next_id")).alias("next_id"),
+        F.when(last, F.col("head.text")).otherwise(F.col("next_text")).alias("next_text"))
 
 
 def edited_report(documents: DataFrame, every: int = 100) -> DataFrame:
