@@ -74,6 +74,37 @@ def extension_stats(materials: DataFrame) -> DataFrame:
             .groupBy("extension").agg(F.count(F.lit(1)).alias("df")))
 
 
+def stats_change(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What replacing the postings ``old`` by ``new`` adds to the statistics.
+
+    Returns signed counts: (field, term, df), and (field, n, tokens) for units and their tokens.
+    """
+    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    terms = signed.groupBy("field", "term").agg(F.sum("sign").alias("df")).where("df != 0")
+    fields = signed.groupBy("field").agg(F.round(F.sum(F.col("sign") * F.col("tf") / F.col("dl"))).cast("long").alias("n"),
+                                         F.sum(F.col("sign") * F.col("tf")).alias("tokens"))
+    return terms, fields
+
+
+def extensions_change(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What replacing the materials ``old`` by ``new`` adds to the contents per extension, as signed counts."""
+    removed = extension_stats(old).withColumn("df", -F.col("df"))
+    return extension_stats(new).unionByName(removed).groupBy("extension").agg(F.sum("df").alias("df"))
+
+
+def with_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Counts (keys, df) after signed changes of the same columns; keys that drop to zero disappear."""
+    keys = [c for c in counts.columns if c != "df"]
+    return counts.unionByName(changes).groupBy(*keys).agg(F.sum("df").alias("df")).where("df > 0")
+
+
+def fields_with_changes(field_stats: DataFrame, changes: DataFrame) -> DataFrame:
+    """Field statistics after the signed changes of :func:`stats_change`."""
+    sums = field_stats.select("field", "n", F.round(F.col("n") * F.col("avgdl")).cast("long").alias("tokens"))
+    return (sums.unionByName(changes).groupBy("field").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
+            .where("n > 0").select("field", "n", (F.col("tokens") / F.col("n")).cast("double").alias("avgdl")))
+
+
 # Narrow per-material columns used by filters, ordering and facets.
 FACT_COLUMNS = ["material_id", "creation_date", "retrieved_date", "type", "material_url", "website_url",
                 "provider_id", "provider_name", "language", "license"]

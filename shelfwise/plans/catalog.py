@@ -35,8 +35,7 @@ def store_index(materials: DataFrame, target: str) -> None:
     postings.
     """
     spark = materials.sparkSession
-    postings = I.term_frequencies(materials).repartitionByRange("field", "term", "material_id")
-    store.write_table(postings, f"{target}/postings", sort_by=["field", "term", "material_id", "pos"])
+    store_postings(I.term_frequencies(materials), target)
     written = store.read_table(spark, f"{target}/postings").select(*POSTINGS_COLUMNS)
     store.write_table(I.term_stats(written), f"{target}/term_stats", sort_by=["field", "term"])
     store.write_table(I.field_stats(written).coalesce(1), f"{target}/field_stats")
@@ -44,6 +43,22 @@ def store_index(materials: DataFrame, target: str) -> None:
     store.write_table(I.material_facts(materials), f"{target}/facts", sort_by=["material_id"])
 
 
+def store_postings(postings: DataFrame, target: str) -> None:
+    """Write postings under ``target`` in the layout that :func:`store_index` describes."""
+    store.write_table(postings.repartitionByRange("field", "term", "material_id"), f"{target}/postings",
+                      sort_by=["field", "term", "material_id", "pos"])
+
+
+def store_maintained(index: I.CatalogIndex, target: str) -> None:
+    """Write an indexed catalog whose tables are all at hand under ``target``."""
+    store.write_catalog(index.materials, f"{target}/materials")
+    store_postings(index.postings, target)
+    store.write_table(index.term_stats, f"{target}/term_stats", sort_by=["field", "term"])
+    store.write_table(index.field_stats.coalesce(1), f"{target}/field_stats")
+    store.write_table(index.extensions.coalesce(1), f"{target}/extensions")
+    store.write_table(index.facts, f"{target}/facts", sort_by=["material_id"])
+
+
 def read_index(spark: SparkSession, target: str) -> I.CatalogIndex:
     """The stored catalog and term tables under ``target``."""
     return I.CatalogIndex(

@@ -73,43 +73,11 @@ def refresh_index(index: I.CatalogIndex, changed: DataFrame, affected: DataFrame
     old_post = index.postings.join(ids, "material_id", "left_semi")
     new_post = I.term_frequencies(changed.join(ids, "material_id", "left_semi"))
     postings = index.postings.join(ids, "material_id", "left_anti").unionByName(new_post)
-    term_stats, fields = adjust_term_stats(index.term_stats, index.field_stats, old_post, new_post)
+    terms, fields = I.stats_change(old_post, new_post)
     return I.CatalogIndex(materials=changed, facts=I.material_facts(changed), postings=postings,
-                          term_stats=term_stats, field_stats=fields, extensions=I.extension_stats(changed))
-
-
-def adjust_term_stats(term_stats: DataFrame, field_stats: DataFrame, old_post: DataFrame,
-                      new_post: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Document frequencies and field statistics after ``old_post`` became ``new_post``.
-
-    Only the changed postings are aggregated; the statistics tables are
-    vocabulary- and field-sized, never catalog-sized.
-    """
-    signed = (new_post.select("field", "term", "tf", "dl", F.lit(1).alias("sign"))
-              .unionByName(old_post.select("field", "term", "tf", "dl", F.lit(-1).alias("sign"))))
-    df_delta = signed.groupBy("field", "term").agg(F.sum("sign").alias("d"))
-    terms = (term_stats.join(df_delta, ["field", "term"], "full_outer")
-             .select("field", "term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("df"))
-             .where(F.col("df") > 0))
-    unit_delta = signed.groupBy("field").agg(
-        F.sum(F.col("sign") * F.col("tf") / F.col("dl")).alias("dn"), F.sum(F.col("sign") * F.col("tf")).alias("ddl"))
-    fields = (field_stats.join(unit_delta, "field", "full_outer")
-              .select("field",
-                      F.round(F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0.0))).cast("long").alias("n2"),
-                      (F.coalesce(F.col("n") * F.col("avgdl"), F.lit(0.0)) + F.coalesce("ddl", F.lit(0))).alias("sum2"))
-              .where(F.col("n2") > 0)
-              .select("field", F.col("n2").alias("n"), (F.col("sum2") / F.col("n2")).alias("avgdl")))
-    return terms, fields
-
-
-def adjust_extensions(extensions: DataFrame, old_materials: DataFrame, new_materials: DataFrame) -> DataFrame:
-    """Content counts per extension after ``old_materials`` were replaced by ``new_materials``."""
-    delta = (I.extension_stats(new_materials).select("extension", F.col("df").alias("d"))
-             .unionByName(I.extension_stats(old_materials).select("extension", (-F.col("df")).alias("d")))
-             .groupBy("extension").agg(F.sum("d").alias("d")))
-    return (extensions.join(delta, "extension", "full_outer")
-            .select("extension", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("df"))
-            .where(F.col("df") > 0))
+                          term_stats=I.with_changes(index.term_stats, terms),
+                          field_stats=I.fields_with_changes(index.field_stats, fields),
+                          extensions=I.extension_stats(changed))
 
 
 def refresh_term_index_job(spark: SparkSession, location: str) -> DataFrame:

@@ -55,6 +55,36 @@ def _write_pointer(spark: SparkSession, target: str, version: str) -> None:
             raise OSError(f"could not publish {version} under {target}")
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears complete or not at all; an existing one stays as it is."""
+    jvm, fs, final = _jvm_fs(spark, path)
+    if fs.exists(final):
+        return
+    draft = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(draft, final) and not fs.exists(final):
+        raise OSError(f"could not publish {path}")
+
+
+def published(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Number and text of the published files in a folder, which are named by numbers."""
+    jvm, fs, path = _jvm_fs(spark, folder)
+    found = {}
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        if status.getPath().getName().isdigit():
+            stream = fs.open(status.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                found[int(status.getPath().getName())] = reader.readLine()
+            finally:
+                stream.close()
+    return dict(sorted(found.items()))
+
+
 def current_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the current version of a stored table, or None."""
     version = _read_pointer(spark, target)
