@@ -9,23 +9,63 @@ input untouched; callers write the result to a new location.
 
 from __future__ import annotations
 
+import json
+import re
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Conditions = dict[str, Any] | list[dict[str, Any]] | None
 
 
+_BLANK = re.compile(r"[ \t\n\r]*")
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_JSON = json.JSONDecoder(parse_constant=_no_constant, parse_int=str, parse_float=str)
+
+
+def source_text(record: str | None, key: str) -> str | None:
+    """The text of a top-level key of one JSON object (see :func:`json_key_text`)."""
+    try:
+        if not isinstance(_JSON.decode(record or ""), dict):
+            return None
+        found, at = None, _BLANK.match(record).end()
+        while record[at] != "}":        # at the opening brace or a comma
+            at = _BLANK.match(record, at + 1).end()
+            if record[at] == "}":
+                break
+            name, at = _JSON.raw_decode(record, at)
+            start = _BLANK.match(record, _BLANK.match(record, at).end() + 1).end()
+            value, end = _JSON.raw_decode(record, start)
+            if name == key:
+                is_text = record[start] == '"'
+                found = None if value is None else value if is_text else record[start:end]
+            at = _BLANK.match(record, end).end()
+        return found
+    except (ValueError, RecursionError):
+        return None
+
+
 def json_key_text(column: str, key: str) -> Column:
     """The text of a top-level key of a JSON object column.
 
     Strings give their decoded text; numbers, booleans, objects and arrays
-    give their JSON text; a JSON null, a missing key or an invalid record give
-    null.
+    give their text as it stands in the record; a JSON null, a missing key or a
+    record that is not wholly valid give null.  The last of repeated keys counts.
+    Spark's own JSON functions rewrite numbers and spaces and accept text after
+    the object, hence the Arrow-batched function.
     """
-    path = "$." + key if key.replace("_", "").isalnum() else f"$['{key}']"
-    return F.get_json_object(F.col(column), path)
+    @F.pandas_udf("string")
+    def texts(records: pd.Series) -> pd.Series:
+        return records.map(lambda record: source_text(record, key)).astype(object)
+
+    return texts(F.col(column))
 
 
 def _equals(column: str, value: Any) -> Column:

@@ -108,11 +108,15 @@ def test_upsert_overwrites_supplied_columns_only(spark):
 
 
 def test_json_key_text(spark):
-    # Made-up change records for the test, including an invalid one.
-    df = spark.createDataFrame([('{"k": "v"}',), ('{"k": 1}',), ('{"k": null}',), ('{"j": "v"}',), ('{"k": "v',),
-                                ('{"k": {"a": 1}}',)], "record string")
-    got = [r[0] for r in df.select(TB.json_key_text("record", "k")).collect()]
-    assert got == ["v", "1", None, None, None, '{"a":1}']
+    # Made-up change records for the test, some of them invalid.
+    expected = {'{"k": "v"}': "v", '{"k": 1}': "1", '{"k": 1.50}': "1.50", '{"k": 1e3}': "1e3", '{"k": true}': "true",
+                '{"k": null}': None, '{"j": "v"}': None, '{"k": "v': None, '{"k": {"a":  [1, 2]} , "j": 1}': '{"a":  [1, 2]}',
+                '{"k": "v"} x': None, '{"k": "v"} {}': None, ' { "j" : {"k": 2} , "k" : "\\u00e9" } ': "é", "{}": None,
+                '{ }': None, '["k"]': None, '{"k": NaN}': None, "": None, None: None, '{"k": ""}': "",
+                '{"k": 1, "k": "last"}': "last", '{"k": ' + "[" * 100_000: None}
+    df = spark.createDataFrame([(r,) for r in expected], "record string")
+    got = df.select("record", TB.json_key_text("record", "k").alias("text")).collect()
+    assert {r["record"]: r["text"] for r in got} == expected
 
 
 def test_request_normalization(spark):
