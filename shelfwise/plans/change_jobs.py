@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
 from shelfwise.operators import changes as CH
 from shelfwise.operators import index as I
+from shelfwise.operators import results as R
 from shelfwise.operators import tables as TB
 from shelfwise.plans import images as IM
 from shelfwise.plans.catalog import stored_index, stored_target
@@ -162,6 +163,10 @@ def upsert_rows_job(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------------ images
 
+def in_lower_case_collection() -> Column:
+    return F.col("source") == F.lower("source")
+
+
 def images_table(spark: SparkSession, location: str) -> DataFrame:
     return read_table(configure(spark), location, "images")
 
@@ -178,5 +183,12 @@ def search_images_job(spark: SparkSession, location: str) -> DataFrame:
     """
     images = images_table(spark, location)
     row = first_request(spark, location)
-    lower_case_collection = F.col("source") == F.lower("source")
-    return IM.search_images(images, row["text"], lower_case_collection, row["licenses"], row["limit"], row["page"])
+    return IM.search_images(images, row["text"], in_lower_case_collection(), row["licenses"], row["limit"], row["page"])
+
+
+def search_images_totals_job(spark: SparkSession, location: str) -> DataFrame:
+    """Number of hits and pages of the same image search."""
+    row = first_request(spark, location)
+    limit, page = R.page_numbers(F.lit(row["limit"]).cast("int"), F.lit(row["page"]).cast("int"))
+    hits = IM.image_hits(images_table(spark, location), row["text"], in_lower_case_collection(), row["licenses"])
+    return hits.agg(F.count("*").alias("n")).select(*R.totals_columns(F.col("n"), limit, page))

@@ -56,6 +56,19 @@ def image_title_scores(images: DataFrame, text: str) -> DataFrame:
     return contrib.groupBy("id").agg(F.sum("w").alias("score"))
 
 
+def image_hits(images: DataFrame, text: str, sources: list[str] | Column,
+               licenses: list[str] | None = None) -> DataFrame:
+    """All images that match a text, from the allowed collections and under the given licenses."""
+    if text is None or not text.strip():
+        raise ValueError("image search text is blank")
+    lics = [x.lower() for x in (licenses or []) if x is not None and x.lower() != "cc"]
+    allowed = images.where(sources if isinstance(sources, Column) else F.col("source").isin(list(sources)))
+    if lics:
+        allowed = allowed.where(F.lower("license").isin(lics))
+    scores = image_title_scores(images, text.strip())
+    return allowed.join(scores, "id").where(F.col("score") > 0).withColumn("weight", S.round_weight(F.col("score")))
+
+
 def search_images(images: DataFrame, text: str, sources: list[str] | Column, licenses: list[str] | None = None,
                   limit: int | None = None, page: int | None = None,
                   metadata_prefix: str = METADATA_PREFIX) -> DataFrame:
@@ -64,18 +77,11 @@ def search_images(images: DataFrame, text: str, sources: list[str] | Column, lic
     ``sources`` is the allow-list of collections (exact names) or a predicate
     on the images' columns.
     """
-    if text is None or not text.strip():
-        raise ValueError("image search text is blank")
     lim = limit if limit is not None and 1 <= limit <= 99 else 20
     if page is not None and page < 0:
         raise ValueError(f"negative page {page}")
     pg = page if page else 1
-    lics = [x.lower() for x in (licenses or []) if x is not None and x.lower() != "cc"]
-    allowed = images.where(sources if isinstance(sources, Column) else F.col("source").isin(list(sources)))
-    if lics:
-        allowed = allowed.where(F.lower("license").isin(lics))
-    scores = image_title_scores(images, text.strip())
-    hits = allowed.join(scores, "id").where(F.col("score") > 0).withColumn("weight", S.round_weight(F.col("score")))
+    hits = image_hits(images, text, sources, licenses)
     order = [F.col("score").desc(), F.col("id").asc()]
     page_rows = hits.orderBy(*order).offset((pg - 1) * lim).limit(lim) if pg > 1 else hits.orderBy(*order).limit(lim)
     page_rows = page_rows.withColumn("_rank", F.row_number().over(Window.orderBy(*order)) + (pg - 1) * lim)

@@ -17,7 +17,7 @@ def _result(rank: str, weight: str) -> str:
 
 FORMAT_IMAGES_SQL = f"SELECT {_result('CAST(NULL AS INTEGER)', 'CAST(NULL AS DOUBLE)')} FROM images i"
 
-SEARCH_IMAGES_SQL = REQUEST_CTES + f"""
+IMAGE_HITS_CTES = REQUEST_CTES + f"""
 , img_units AS (
   SELECT id, regexp_extract_all(lower(title), '{TOKEN}') AS toks FROM images
   WHERE len(regexp_extract_all(lower(title), '{TOKEN}')) > 0
@@ -40,9 +40,21 @@ img_hits AS (
     AND (len(lics.l) = 0 OR list_contains(lics.l, lower(i.license)))
 ),
 img_ranked AS (SELECT *, row_number() OVER (ORDER BY exact_score DESC, id) AS rk FROM img_hits)
+"""
+
+SEARCH_IMAGES_SQL = IMAGE_HITS_CTES + f"""
 SELECT {_result('CAST(i.rk AS INTEGER)', 'i.weight')}
 FROM img_ranked i, first_search f
 WHERE i.rk BETWEEN (f.page_used - 1) * f.limit_used + 1 AND f.page_used * f.limit_used
 """
 
-QUERY_SQL = {"format_images": FORMAT_IMAGES_SQL, "search_images": SEARCH_IMAGES_SQL}
+SEARCH_IMAGES_TOTALS_SQL = IMAGE_HITS_CTES + """
+, n AS (SELECT count(*) AS hits FROM img_hits)
+SELECT n.hits AS total_hits, CAST(ceil(n.hits / f.limit_used) AS BIGINT) AS total_pages,
+       CASE WHEN f.page_used > 1 THEN f.page_used - 1 END AS prev_page,
+       CASE WHEN ceil(n.hits / f.limit_used) > f.page_used THEN f.page_used + 1 END AS next_page
+FROM n, first_search f
+"""
+
+QUERY_SQL = {"format_images": FORMAT_IMAGES_SQL, "search_images": SEARCH_IMAGES_SQL,
+             "search_images_totals": SEARCH_IMAGES_TOTALS_SQL}

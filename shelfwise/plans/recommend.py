@@ -192,22 +192,41 @@ def recommend_requests(index: CatalogIndex, requests: DataFrame) -> tuple[DataFr
     return rows.select(*keys, "rank", "material_id", "weight"), totals(hits, reqs, keys)
 
 
-def recommend_with_fallback(index: CatalogIndex, requests: DataFrame) -> DataFrame:
-    """Recommend for pages with seeds; fall back to search for unseeded pages with text.
-
-    Rows: request_id, rank, material_id, weight, source ('recommend' or 'search').
-    """
+def _answers(index: CatalogIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests answered by recommendation with their hits, and those answered by search."""
     keys = [SB.KEY]
     reqs = FL.normalized_request_columns(requests).where(F.col("url").isNotNull() & F.col("page_used").isNotNull())
     seeds = bundle_seeds(index, reqs, keys)
     seeded = reqs.join(seeds.select(*keys).distinct(), keys, "left_semi")
     unseeded = reqs.join(seeds.select(*keys).distinct(), keys, "left_anti")
-    by_search = unseeded.where(F.col("status") == "ok")
     by_profile = seeded.unionByName(unseeded.where(F.col("status") != "ok"))
+    prof_scores = score_profile(index, concept_profile(index, seeds, keys), keys)
+    return by_profile, recommend_hits(index, by_profile, keys, seeds, prof_scores), unseeded.where(F.col("status") == "ok")
 
-    profile = concept_profile(index, seeds, keys)
-    prof_scores = score_profile(index, profile, keys)
-    hits = recommend_hits(index, by_profile, keys, seeds, prof_scores)
+
+def fallback_totals(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+    """Hits and pages of every answer of :func:`recommend_with_fallback`, before collapsing by page."""
+    by_profile, hits, by_search = _answers(index, requests)
+    columns = [SB.KEY, "total_hits", "total_pages", "prev_page", "next_page"]
+    searched = SB.search_batch_totals(index, requests.join(by_search.select(SB.KEY), SB.KEY, "left_semi"))
+    return (totals(hits, by_profile, [SB.KEY]).select(*columns, F.lit("recommend").alias("source"))
+            .unionByName(searched.select(*columns, F.lit("search").alias("source"))))
+
+
+def fallback_facets(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+    """The ten largest facet buckets of every answer of :func:`recommend_with_fallback`."""
+    _, hits, by_search = _answers(index, requests)
+    searched = SB.search_batch_facets(index, requests.join(by_search.select(SB.KEY), SB.KEY, "left_semi"))
+    return R.facets(hits, [SB.KEY]).unionByName(searched)
+
+
+def recommend_with_fallback(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+    """Recommend for pages with seeds; fall back to search for unseeded pages with text.
+
+    Rows: request_id, rank, material_id, weight, source ('recommend' or 'search').
+    """
+    keys = [SB.KEY]
+    _, hits, by_search = _answers(index, requests)
     rec_rows = paged(ranked_bundles(hits, keys)).select(*keys, "rank", "material_id", "weight",
                                                        F.lit("recommend").alias("source"))
     search_rows = SB.pages(index, by_search, normalized=True).select(

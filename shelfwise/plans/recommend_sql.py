@@ -196,6 +196,20 @@ QUERY_SQL.update({
     "recommend_totals": RECOMMEND_TOTALS_SQL,
 })
 
+RECOMMEND_FACETS_SQL = bundle_ctes(LOGGED_BUNDLES) + f"""
+, found AS (SELECT k.* FROM rhits h JOIN catalog k ON k.material_id = h.material_id WHERE h.bkey = {FIRST_SEEDED}),
+buckets AS (
+  SELECT facet, raw, count(*) AS doc_count FROM (
+    SELECT 'languages' AS facet, language AS raw FROM found UNION ALL SELECT 'types', type FROM found
+    UNION ALL SELECT 'licenses', license_short FROM found UNION ALL SELECT 'providers', provider_name FROM found)
+  WHERE raw IS NOT NULL GROUP BY facet, raw
+)
+SELECT facet, CASE WHEN facet = 'providers' THEN lower(raw) ELSE raw END AS key, doc_count
+FROM buckets QUALIFY row_number() OVER (PARTITION BY facet ORDER BY doc_count DESC, raw) <= 10
+"""
+
+QUERY_SQL["recommend_facets"] = RECOMMEND_FACETS_SQL
+
 RECOMMEND_BUNDLES_SQL = bundle_ctes(LOGGED_BUNDLES) + f"""
 SELECT CAST(r.rank AS INTEGER) AS rank, r.weight, r.material_id, k.title, k.material_url AS url,
        k.website_url AS website, k.language, k.type, k.provider_id

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import catalog as K
 from shelfwise.operators import filters as FL
 from shelfwise.operators import scoring as S
+from shelfwise.operators.changes import compare_catalogs
+from shelfwise.operators.concepts import related_concepts
 from shelfwise.operators.index import CatalogIndex
 from shelfwise.plans import search_batch as SB
-from shelfwise.plans.catalog import stored_index
+from shelfwise.plans.catalog import stored_index, stored_target
+from shelfwise.plans.change_jobs import apply_changes_job
 from shelfwise.plans.request_jobs import logged_requests
+from shelfwise.sources import store
+from shelfwise.sources.tables import Sources, read_sources
 
 
 def provider_coverage(index: CatalogIndex) -> DataFrame:
@@ -46,6 +52,43 @@ def unmatched_requests(index: CatalogIndex, requests: DataFrame) -> DataFrame:
     return unmatched.join(totals, SB.KEY, "left")
 
 
+def account_for_materials(sources: Sources, catalog: DataFrame, rejects: DataFrame) -> DataFrame:
+    """(id, in_catalog, reasons): for every source material, whether it is in the catalog and, if not, why.
+
+    Reasons: those of ``rejects``, 'unlinked' (no link leads to it) and 'no_concept_row'.
+    Rows without id are left out.
+    """
+    def ids(df: DataFrame, mark: str) -> DataFrame:
+        return df.select(F.col("material_id").alias("id"), F.lit(True).alias(mark)).distinct()
+
+    refused = rejects.groupBy(F.col("material_id").alias("id")).agg(F.collect_set("reason").alias("refused"))
+    found = (sources.oer_materials.where("id is not null").select("id").distinct()
+             .join(ids(catalog, "kept"), "id", "left")
+             .join(ids(K.resolve_urls(sources.url_links, sources.urls), "linked"), "id", "left")
+             .join(ids(K.attach_concepts(sources.features_public), "described"), "id", "left")
+             .join(refused, "id", "left"))
+    missing = F.array_compact(F.array(F.when(F.col("linked").isNull(), "unlinked"),
+                                      F.when(F.col("described").isNull(), "no_concept_row")))
+    none = F.array().cast("array<string>")
+    reasons = F.when(F.col("kept"), none).otherwise(F.array_sort(F.concat(missing, F.coalesce("refused", none))))
+    return found.select("id", F.col("kept").isNotNull().alias("in_catalog"), reasons.alias("reasons"))
+
+
+def account_for_materials_job(spark: SparkSession, location: str) -> DataFrame:
+    target = stored_target(spark, location)
+    return account_for_materials(read_sources(spark, location), stored_index(spark, location).facts,
+                                 store.read_table(spark, f"{target}/rejects"))
+
+
+def compare_catalogs_job(spark: SparkSession, location: str) -> DataFrame:
+    """What the change log did to the catalog."""
+    return compare_catalogs(stored_index(spark, location).materials, apply_changes_job(spark, location))
+
+
+def related_concepts_job(spark: SparkSession, location: str) -> DataFrame:
+    return related_concepts(stored_index(spark, location).materials)
+
+
 def provider_coverage_job(spark: SparkSession, location: str) -> DataFrame:
     return provider_coverage(stored_index(spark, location))
 

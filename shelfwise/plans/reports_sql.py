@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfwise.operators.catalog_sql import CATALOG_CTES, REJECT_MATERIALS_SQL
 from shelfwise.plans.search_sql import REQUEST_CTES
 
 PROVIDER_COVERAGE_SQL = REQUEST_CTES + """
@@ -28,4 +29,40 @@ FROM reqs r LEFT JOIN counts c ON c.request_id = r.request_id
 WHERE r.status = 'ok' AND r.request_id NOT IN (SELECT request_id FROM matched)
 """
 
-QUERY_SQL = {"provider_coverage": PROVIDER_COVERAGE_SQL, "unmatched_search_requests": UNMATCHED_SEARCH_REQUESTS_SQL}
+ACCOUNT_FOR_MATERIALS_SQL = CATALOG_CTES + f"""
+, reasons AS (
+  SELECT id, 'unlinked' AS reason FROM oer_materials
+  WHERE id NOT IN (SELECT material_id FROM edges WHERE material_id IS NOT NULL)
+  UNION
+  SELECT id, 'no_concept_row' FROM oer_materials
+  WHERE id NOT IN (SELECT material_id FROM concept_rows WHERE material_id IS NOT NULL)
+  UNION
+  SELECT material_id, reason FROM ({REJECT_MATERIALS_SQL})
+)
+SELECT o.id, o.id IN (SELECT material_id FROM catalog) AS in_catalog,
+       CASE WHEN o.id IN (SELECT material_id FROM catalog) THEN []
+            ELSE (SELECT list(r.reason ORDER BY r.reason) FROM reasons r WHERE r.id = o.id) END AS reasons
+FROM (SELECT DISTINCT id FROM oer_materials WHERE id IS NOT NULL) o
+"""
+
+RELATED_CONCEPTS_SQL = CATALOG_CTES + """
+, listed AS (
+  SELECT DISTINCT material_id, json_extract_string(source_json, '$.value[' || pos || '].secUri') AS concept
+  FROM concept_positions
+),
+sizes AS (SELECT concept, count(*) AS n FROM listed WHERE concept IS NOT NULL GROUP BY concept),
+pairs AS (
+  SELECT a.concept, b.concept AS related, count(*) AS shared
+  FROM listed a JOIN listed b ON a.material_id = b.material_id AND a.concept <> b.concept GROUP BY ALL
+),
+ties AS (
+  SELECT p.*, p.shared / (x.n + y.n - p.shared) AS overlap
+  FROM pairs p JOIN sizes x ON x.concept = p.concept JOIN sizes y ON y.concept = p.related
+)
+SELECT concept, related, CAST(row_number() OVER (PARTITION BY concept ORDER BY overlap DESC, shared DESC, related)
+                              AS INTEGER) AS rank, shared, overlap
+FROM ties QUALIFY rank <= 10
+"""
+
+QUERY_SQL = {"provider_coverage": PROVIDER_COVERAGE_SQL, "unmatched_search_requests": UNMATCHED_SEARCH_REQUESTS_SQL,
+             "account_for_materials": ACCOUNT_FOR_MATERIALS_SQL, "related_concepts": RELATED_CONCEPTS_SQL}

@@ -293,6 +293,20 @@ def recommend_totals_job(spark: SparkSession, location: str) -> DataFrame:
     return RC.totals(hits, norm, ["request_id"]).drop("request_id")
 
 
+def recommend_facets_job(spark: SparkSession, location: str) -> DataFrame:
+    """The ten largest facet buckets of one recommendation's hits."""
+    _, _, hits = _recommend_parts(spark, location)
+    return R.facets(hits)
+
+
+def recommend_batch_totals_job(spark: SparkSession, location: str) -> DataFrame:
+    return RC.fallback_totals(stored_index(spark, location), logged_requests(spark, location))
+
+
+def recommend_batch_facets_job(spark: SparkSession, location: str) -> DataFrame:
+    return RC.fallback_facets(stored_index(spark, location), logged_requests(spark, location))
+
+
 def recommend_with_fallback_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location, seeded=False)
     rows = RC.recommend_with_fallback(index, reqs).drop("request_id")

@@ -108,6 +108,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             .json(path))
 
 
+def read_record_texts(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
+    """The records in delivered files as they are, one text (column ``value``) for each.
+
+    Files whose records contain line breaks need another ``separator``.
+    """
+    return spark.read.option("lineSep", separator).text(path)
+
+
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], statement: str,
             args: dict | None = None) -> DataFrame:
     """Run a parameterized Spark SQL statement over the given tables.
