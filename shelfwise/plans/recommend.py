@@ -136,10 +136,12 @@ def ranked_bundles(hits: DataFrame, keys: list[str]) -> DataFrame:
     # Paging columns depend on the request only, so they ride along as grouping keys.
     collapsed = R.collapse(hits, "website_url", keys + ["limit_used", "page_used"])
     w = Window.partitionBy(*keys).orderBy(F.col("weight").desc(), F.col("material_id").asc())
-    return collapsed.withColumn("rank", F.row_number().over(w).cast("int"))
+    return collapsed.withColumn("rank", F.row_number().over(w))
 
 
-def paged(ranked: DataFrame) -> DataFrame:
+def paged(ranked: DataFrame, deepest: int) -> DataFrame:
+    """Each request's own page; ``deepest`` is the last rank on any of them (see ``deepest_rank``)."""
+    ranked = ranked.where(F.col("rank") <= F.lit(deepest))
     first = (F.col("page_used") - 1).cast("long") * F.col("limit_used") + 1
     last = F.col("page_used").cast("long") * F.col("limit_used")
     return ranked.where((F.col("rank") >= first) & (F.col("rank") <= last))
@@ -188,7 +190,7 @@ def recommend_requests(index: CatalogIndex, requests: DataFrame) -> tuple[DataFr
     keys = [SB.KEY]
     reqs = FL.normalized_request_columns(requests).where(F.col("url").isNotNull() & F.col("page_used").isNotNull())
     _, _, _, hits = _bundle_parts(index, reqs, keys)
-    rows = paged(ranked_bundles(hits, keys))
+    rows = paged(ranked_bundles(hits, keys), SB.deepest_rank(reqs))
     return rows.select(*keys, "rank", "material_id", "weight"), totals(hits, reqs, keys)
 
 
@@ -227,7 +229,8 @@ def recommend_with_fallback(index: CatalogIndex, requests: DataFrame) -> DataFra
     """
     keys = [SB.KEY]
     _, hits, by_search = _answers(index, requests)
-    rec_rows = paged(ranked_bundles(hits, keys)).select(*keys, "rank", "material_id", "weight",
+    deepest = SB.deepest_rank(FL.normalized_request_columns(requests))
+    rec_rows = paged(ranked_bundles(hits, keys), deepest).select(*keys, "rank", "material_id", "weight",
                                                        F.lit("recommend").alias("source"))
     search_rows = SB.pages(index, by_search, normalized=True).select(
         *keys, "rank", "material_id", "weight", F.lit("search").alias("source"))

@@ -283,8 +283,8 @@ def collapse_by_page_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recommend_bundles_job(spark: SparkSession, location: str) -> DataFrame:
-    index, _, hits = _recommend_parts(spark, location)
-    rows = RC.paged(RC.ranked_bundles(hits, ["request_id"])).select("rank", "material_id", "weight")
+    index, reqs, hits = _recommend_parts(spark, location)
+    rows = RC.paged(RC.ranked_bundles(hits, ["request_id"]), SB.deepest_rank(reqs)).select("rank", "material_id", "weight")
     return RC.result_rows(index, rows)
 
 

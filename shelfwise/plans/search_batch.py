@@ -104,12 +104,23 @@ def sort_key() -> Column:
             .when(F.col("sort_col") == "retrieved_date", F.col("retrieved_date")))
 
 
-def rank_within_requests(hits: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per request: rank hits by its own order and keep its page."""
+def deepest_rank(reqs: DataFrame) -> int:
+    """The last rank on any request's page, read from the request table alone."""
+    return reqs.agg(F.max(F.col("page_used").cast("long") * F.col("limit_used"))).first()[0] or 0
+
+
+def rank_within_requests(hits: DataFrame, keys: list[str] | None = None, deepest: int | None = None) -> DataFrame:
+    """Per request: rank hits by its own order and keep its page.
+
+    With the ``deepest`` rank of all pages, Spark keeps only that many hits of a request in
+    each task before it gathers them, so a request with very many hits needs no full sort.
+    """
     keys = keys or [KEY]
     w = Window.partitionBy(*keys).orderBy(sort_key().desc_nulls_last(), F.col("weight").desc(),
                                           F.col("material_id").asc())
     ranked = hits.withColumn("rank", F.row_number().over(w))
+    if deepest is not None:
+        ranked = ranked.where(F.col("rank") <= F.lit(deepest))
     first = (F.col("page_used") - 1).cast("long") * F.col("limit_used") + 1
     last = F.col("page_used").cast("long") * F.col("limit_used")
     return ranked.where((F.col("rank") >= first) & (F.col("rank") <= last))
@@ -127,9 +138,6 @@ def rank_within_requests(hits: DataFrame, keys: list[str] | None = None) -> Data
 
 SETTING = "setting"
 SETTING_COLUMNS = ["type_group", "suffixes", "lic", "langs", "clangs", "ext", "pids", "sort_col"]
-# The baseline of one setting is ranked in this many hash buckets first, so no
-# task sorts a whole baseline.
-RANK_BUCKETS = 32
 
 HIT_COLUMNS = ["material_id", "weight", "creation_date", "retrieved_date", "sort_col", "language", "type",
                "license_short", "provider_name"]
@@ -204,8 +212,10 @@ def batch_pages(index: CatalogIndex, requests: DataFrame, normalized: bool = Fal
              .select(KEY, SETTING, (F.col("_last") + F.coalesce("_overlap", F.lit(0))).alias("_depth")))
     setting_depth = depth.groupBy(SETTING).agg(F.max("_depth").alias("_sdepth"))
     order = [sort_key().desc_nulls_last(), F.col("weight").desc(), F.col("material_id").asc()]
+    # The baseline of one setting is ranked in hash buckets first, so no task sorts a whole baseline.
+    buckets = int(reqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = (base.join(setting_depth, SETTING)
-                .withColumn("_bucket", F.pmod(F.xxhash64("material_id"), F.lit(RANK_BUCKETS))))
+                .withColumn("_bucket", F.pmod(F.xxhash64("material_id"), F.lit(buckets))))
     in_bucket = Window.partitionBy(SETTING, "_bucket").orderBy(*order)
     in_setting = Window.partitionBy(SETTING).orderBy(*order)
     top = (bucketed.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_r") <= F.col("_sdepth"))
@@ -215,7 +225,7 @@ def batch_pages(index: CatalogIndex, requests: DataFrame, normalized: bool = Fal
                  .join(text.select(KEY, "material_id"), [KEY, "material_id"], "left_anti")
                  .join(paging, KEY).select(KEY, *HIT_COLUMNS, "limit_used", "page_used"))
     rows = text.select(KEY, *HIT_COLUMNS, "limit_used", "page_used").unionByName(from_base)
-    return rank_within_requests(rows).select(KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
+    return rank_within_requests(rows, deepest=deepest_rank(reqs)).select(KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
 
 
 # Per-setting baselines pay off when settings are shared; with (nearly) one
@@ -242,7 +252,7 @@ def pages(index: CatalogIndex, requests: DataFrame, normalized: bool = False, st
     if _choose(strategy, requests, normalized):
         return batch_pages(index, requests, normalized)
     reqs = requests if normalized else FL.normalized_request_columns(requests)
-    return rank_within_requests(batch_hits(index, reqs)).select(
+    return rank_within_requests(batch_hits(index, reqs), deepest=deepest_rank(reqs)).select(
         KEY, F.col("rank").cast("int").alias("rank"), "material_id", "weight")
 
 
