@@ -60,15 +60,6 @@ def holds_object(record: str | None) -> bool:
         return False
 
 
-def is_json_object(column: str) -> Column:
-    """:func:`holds_object` for a text column."""
-    @F.pandas_udf("boolean")
-    def checked(records: pd.Series) -> pd.Series:
-        return records.map(holds_object).astype(bool)
-
-    return checked(F.col(column))
-
-
 def json_key_text(column: str, key: str) -> Column:
     """The text of a top-level key of a JSON object column.
 
