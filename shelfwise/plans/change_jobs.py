@@ -183,12 +183,15 @@ def search_images_job(spark: SparkSession, location: str) -> DataFrame:
     """
     images = images_table(spark, location)
     row = first_request(spark, location)
-    return IM.search_images(images, row["text"], in_lower_case_collection(), row["licenses"], row["limit"], row["page"])
+    return IM.search_images(images, row["text"], in_lower_case_collection(), row["licenses"], row["limit"], row["page"],
+                            terms=IM.stored_title_terms(images, location))
 
 
 def search_images_totals_job(spark: SparkSession, location: str) -> DataFrame:
     """Number of hits and pages of the same image search."""
     row = first_request(spark, location)
     limit, page = R.page_numbers(F.lit(row["limit"]).cast("int"), F.lit(row["page"]).cast("int"))
-    hits = IM.image_hits(images_table(spark, location), row["text"], in_lower_case_collection(), row["licenses"])
+    images = images_table(spark, location)
+    hits = IM.image_hits(images, row["text"], in_lower_case_collection(), row["licenses"],
+                         IM.stored_title_terms(images, location))
     return hits.agg(F.count("*").alias("n")).select(*R.totals_columns(F.col("n"), limit, page))

@@ -17,6 +17,7 @@ to (pages x materials).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -173,14 +174,6 @@ def request_row(spark: SparkSession, url: str | None, text: str | None = None, a
                                  schemas.SEARCH_REQUESTS)
 
 
-def _bundle_parts(index: CatalogIndex, reqs: DataFrame, keys: list[str]):
-    seeds = bundle_seeds(index, reqs, keys)
-    profile = concept_profile(index, seeds, keys)
-    prof_scores = score_profile(index, profile, keys)
-    hits = recommend_hits(index, reqs, keys, seeds, prof_scores)
-    return seeds, profile, prof_scores, hits
-
-
 def recommend_requests(index: CatalogIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Recommendations for a table of requests with a URL: (page rows, totals).
 
@@ -189,7 +182,8 @@ def recommend_requests(index: CatalogIndex, requests: DataFrame) -> tuple[DataFr
     """
     keys = [SB.KEY]
     reqs = FL.normalized_request_columns(requests).where(F.col("url").isNotNull() & F.col("page_used").isNotNull())
-    _, _, _, hits = _bundle_parts(index, reqs, keys)
+    seeds = bundle_seeds(index, reqs, keys)
+    hits = recommend_hits(index, reqs, keys, seeds, score_profile(index, concept_profile(index, seeds, keys), keys))
     rows = paged(ranked_bundles(hits, keys), SB.deepest_rank(reqs))
     return rows.select(*keys, "rank", "material_id", "weight"), totals(hits, reqs, keys)
 
@@ -296,18 +290,60 @@ def bundle_concept_profiles(index: CatalogIndex) -> DataFrame:
 
 
 # ------------------------------------------------------------------ single page
+#
+# The answer to one request passes through a few small tables: at most 100 seeds, 30
+# concept names and 99 result rows.  Each is read before the next step is planned, so
+# its values reach the next scan as literals and only matching row groups are read.
+
+def _read(small: DataFrame) -> DataFrame:
+    """A small table's rows, read now."""
+    return small.sparkSession.createDataFrame(small.toArrow(), small.schema)
+
+
+def _values(small: DataFrame, column: str) -> list:
+    return [r[0] for r in small.select(column).distinct().collect()]
+
+
+def page_seeds(index: CatalogIndex, request: DataFrame) -> DataFrame:
+    """:func:`bundle_seeds` of a single request."""
+    pages = _values(request.select(C.js_trim(F.col("url")).alias("page")), "page")
+    on_page = index.facts.where(F.col("website_url").isin(pages))
+    return _read(bundle_seeds(replace(index, facts=on_page), request, [SB.KEY]))
+
+
+def page_profile(index: CatalogIndex, seeds: DataFrame) -> DataFrame:
+    """:func:`concept_profile` of a single request's seeds."""
+    materials = index.materials.where(F.col("material_id").isin(_values(seeds, "material_id")))
+    return _read(concept_profile(replace(index, materials=materials), seeds, [SB.KEY]))
+
+
+def page_scores(index: CatalogIndex, profile: DataFrame) -> DataFrame:
+    """:func:`score_profile` of a single request's profile."""
+    wanted = F.col("term").isin(_values(profile.select(F.explode(C.tokens("sec_name")).alias("term")), "term"))
+    terms = replace(index, postings=index.postings.where(wanted), term_stats=index.term_stats.where(wanted))
+    return score_profile(terms, profile, [SB.KEY])
+
+
+def page_hits(index: CatalogIndex, request: DataFrame) -> DataFrame:
+    """:func:`recommend_hits` of a single request with normalized options."""
+    seeds = page_seeds(index, request)
+    return recommend_hits(index, request, [SB.KEY], seeds, page_scores(index, page_profile(index, seeds)))
+
 
-def recommend(index: CatalogIndex, url: str, opts: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Recommend for one page: (rows in result form, totals)."""
-    spark = index.facts.sparkSession
-    reqs = request_row(spark, url, opts=opts)
-    rows, tot = recommend_requests(index, reqs)
-    return result_rows(index, rows), tot.drop(SB.KEY)
+def recommend(index: CatalogIndex, url: str, opts: dict | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Recommend for one page: (rows in result form, totals, facets).  A negative page number gives no rows."""
+    request = FL.normalized_request_columns(request_row(index.facts.sparkSession, url, opts=opts))
+    request = request.where(F.col("page_used").isNotNull())
+    hits = page_hits(index, request)
+    rows = paged(ranked_bundles(hits, [SB.KEY]), SB.deepest_rank(request)).select("rank", "material_id", "weight")
+    return result_rows(index, rows), totals(hits, request, [SB.KEY]).drop(SB.KEY), R.facets(hits)
 
 
 def result_rows(index: CatalogIndex, rows: DataFrame) -> DataFrame:
-    """Page rows joined to the catalog: rank, weight, id, title, url, website, language, type, provider."""
-    mats = index.materials.select("material_id", "title", F.col("material_url").alias("url"),
-                                  F.col("website_url").alias("website"), "language", "type", "provider_id")
+    """One page of rows (at most 99) with title, url, website, language, type and provider from the catalog."""
+    rows = _read(rows)
+    mats = index.materials.where(F.col("material_id").isin(_values(rows, "material_id"))).select(
+        "material_id", "title", F.col("material_url").alias("url"), F.col("website_url").alias("website"), "language",
+        "type", "provider_id")
     extra = [c for c in rows.columns if c not in ("rank", "weight", "material_id", SB.KEY)]
     return rows.join(mats, "material_id").select(*RESULT_COLUMNS, *extra)

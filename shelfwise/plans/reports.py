@@ -23,7 +23,8 @@ def provider_coverage(index: CatalogIndex) -> DataFrame:
     """Per provider: materials, and how many have a text version, concepts and a license URL.
 
     Materials without text or concepts can be found only by title; a provider
-    with many of them is poorly served by search and recommendation.
+    with many of them is poorly served by search and recommendation.  Lists are
+    counted by one short field, so no content text is read.
     """
     m = index.materials
 
@@ -32,8 +33,8 @@ def provider_coverage(index: CatalogIndex) -> DataFrame:
 
     return m.groupBy("provider_id", "provider_name").agg(
         F.count(F.lit(1)).alias("materials"),
-        has(F.size("contents") > 0).alias("with_contents"),
-        has(F.size("wikipedia") > 0).alias("with_concepts"),
+        has(F.size("contents.extension") > 0).alias("with_contents"),
+        has(F.size("wikipedia.sec_name") > 0).alias("with_concepts"),
         has(F.col("license.url").isNotNull() & (F.col("license.url") != "")).alias("licensed"))
 
 

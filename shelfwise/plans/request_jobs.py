@@ -245,36 +245,30 @@ def _one(spark, location, seeded: bool = True):
 
 def bundle_seeds_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location)
-    return RC.bundle_seeds(index, reqs, ["request_id"]).select("material_id")
+    return RC.page_seeds(index, reqs).select("material_id")
 
 
 def concept_profile_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location)
-    seeds = RC.bundle_seeds(index, reqs, ["request_id"])
-    return RC.concept_profile(index, seeds, ["request_id"]).select("sec_name", "count", "boost", "rank")
+    return RC.page_profile(index, RC.page_seeds(index, reqs)).select("sec_name", "count", "boost", "rank")
 
 
 def score_profile_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location)
-    seeds = RC.bundle_seeds(index, reqs, ["request_id"])
-    profile = RC.concept_profile(index, seeds, ["request_id"])
-    return RC.score_profile(index, profile, ["request_id"]).select("material_id", "score")
+    profile = RC.page_profile(index, RC.page_seeds(index, reqs))
+    return RC.page_scores(index, profile).select("material_id", "score")
 
 
 def exclude_seeds_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location)
-    seeds = RC.bundle_seeds(index, reqs, ["request_id"]).where(F.col("material_url").isNotNull())
+    seeds = RC.page_seeds(index, reqs).where(F.col("material_url").isNotNull())
     return index.facts.join(seeds.select("material_url"), "material_url", "left_anti").select("material_id")
 
 
 def _recommend_parts(spark, location):
     index, reqs, _ = _one(spark, location)
     norm = FL.normalized_request_columns(reqs)
-    keys = ["request_id"]
-    seeds = RC.bundle_seeds(index, norm, keys)
-    profile = RC.concept_profile(index, seeds, keys)
-    hits = RC.recommend_hits(index, norm, keys, seeds, RC.score_profile(index, profile, keys))
-    return index, norm, hits
+    return index, norm, RC.page_hits(index, norm)
 
 
 def collapse_by_page_job(spark: SparkSession, location: str) -> DataFrame:

@@ -100,11 +100,12 @@ def test_recommend_page_a(golden):
     seeds = RC.bundle_seeds(golden, norm, keys)
     profile = {r["sec_name"]: r["boost"] for r in RC.concept_profile(golden, seeds, keys).collect()}
     assert profile == {"Neural network": 1.0, "Linear algebra": 1.0, "Machine learning": 0.5, "Calculus": 0.5}
-    rows, totals = RC.recommend(golden, "A")
+    rows, totals, facets = RC.recommend(golden, "A")
     got = [(r["material_id"], r["weight"]) for r in rows.collect()]
     assert got == [(4, 7.29521)]
     t = totals.first()
     assert (t["total_hits"], t["total_bundles"]) == (2, 1)
+    assert facets.where("facet = 'types'").agg(F.sum("doc_count")).first()[0] == 2
     scores = _by_id(RC.score_profile(golden, RC.concept_profile(golden, seeds, keys), keys), ["score"])
     assert round(scores[5][0], 6) == 6.654501
 

@@ -4,6 +4,7 @@ import pytest
 from jobs import job
 
 from shelfwise.operators import filters as FL
+from shelfwise.plans import recommend as RC
 from shelfwise.plans import search as SE
 from shelfwise.plans import search_batch as SB
 from shelfwise.plans.catalog import stored_index
@@ -39,6 +40,25 @@ def test_single_search_pushes_terms_to_postings_scan(spark, data_dir):
     assert "value:string" not in plan
 
 
+def test_single_recommendation_pushes_its_values_to_the_scans(spark, data_dir):
+    index = stored_index(spark, str(data_dir / "sf0.01"))
+    page = index.facts.where("website_url is not null").select("website_url").first()[0]
+    request = FL.normalized_request_columns(RC.request_row(spark, page))
+    seeds = RC.page_seeds(index, request)
+    assert seeds.count() > 0
+    hits = _plan(RC.page_hits(index, request))
+    assert "In(term" in hits or "EqualTo(term" in hits
+    rows = spark.createDataFrame([(1, 9.0, seeds.first()["material_id"])], "rank int, weight double, material_id long")
+    assert "material_id" in _plan(RC.result_rows(index, rows)).split("PushedFilters: [")[1].split("]")[0]
+
+
+def test_report_and_image_search_read_few_columns(spark, data_dir):
+    location = str(data_dir / "sf0.01")
+    coverage = _plan(job("provider_coverage")(spark, location))
+    assert "value:" not in coverage and "sec_name" in coverage
+    assert "In(term" in (plan := _plan(job("search_images_totals")(spark, location))) or "EqualTo(term" in plan
+
+
 def test_batch_rows_equal_single_searches(spark, data_dir):
     location = str(data_dir / "sf0.01")
     index = stored_index(spark, location)
