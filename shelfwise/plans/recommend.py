@@ -243,43 +243,42 @@ def _page_requests(index: CatalogIndex, key: str, limit: int = 20, page: int = 1
         F.lit(limit).alias("limit_used"), F.lit(page).alias("page_used"))
 
 
+def _all_page_scores(index: CatalogIndex, seeds: DataFrame, key: str) -> DataFrame:
+    """Profile scores of every page, without materials below the score of a hit.
+
+    No content gate can add to them here, so they are dropped before any join to the catalog.
+    """
+    scores = score_profile(index, concept_profile(index, seeds, [key]), [key])
+    return scores.where(S.round_weight(F.col("score")) >= FL.MIN_SCORE)
+
+
+def _first_pages(index: CatalogIndex, seeds: DataFrame, scores: DataFrame, key: str, limit: int) -> DataFrame:
+    hits = recommend_hits(index, _page_requests(index, key, limit), [key], seeds, scores)
+    ranked = ranked_bundles(hits, [key]).where(F.col("rank") <= limit)
+    return ranked.select(F.col(key).alias("website_url"), "rank", "material_id", "weight")
+
+
 def recommend_all_bundles(index: CatalogIndex, limit: int = 20) -> DataFrame:
     """First-page recommendations (no filters) for every page of the catalog."""
     key = "bundle_url"
-    reqs = _page_requests(index, key, limit)
     seeds = all_page_seeds(index, key)
-    profile = concept_profile(index, seeds, [key])
-    prof_scores = score_profile(index, profile, [key])
-    hits = recommend_hits(index, reqs, [key], seeds, prof_scores)
-    ranked = ranked_bundles(hits, [key]).where(F.col("rank") <= limit)
-    return ranked.select(F.col(key).alias("website_url"), "rank", "material_id", "weight")
+    return _first_pages(index, seeds, _all_page_scores(index, seeds, key), key, limit)
 
 
-def recommend_all_bundles_approx(index: CatalogIndex, limit: int = 20, per_name: int = 400) -> DataFrame:
-    """Approximate :func:`recommend_all_bundles` with pruned candidate lists.
+def recommend_all_bundles_approx(index: CatalogIndex, limit: int = 20, spare: int = 5) -> DataFrame:
+    """:func:`recommend_all_bundles` from a short list of materials per page.
 
-    Each concept name contributes candidates only from its ``per_name``
-    best-scoring materials; every candidate is then scored exactly (all profile
-    entries, gate, exclusions), so returned weights are exact and only recall
-    can be lost.  The bound keeps the candidate table at most
-    pages x 30 x ``per_name`` rows however common a concept is.
+    Only a page's ``spare * limit`` best materials, and as many more as it can have
+    seeds, are joined to the catalog, however many match.  Their weights are exact.  A
+    row can be missing only where more than ``spare`` materials for each place of the
+    answer stand before it, because many of them lie on the same few pages.
     """
     key = "bundle_url"
-    keys = [key]
-    reqs = _page_requests(index, key, limit)
     seeds = all_page_seeds(index, key)
-    profile = concept_profile(index, seeds, keys)
-    name_scores = concept_name_scores(index, profile)
-    w = Window.partitionBy("sec_name").orderBy(F.col("s").desc(), F.col("material_id").asc())
-    best = name_scores.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_name).drop("_rn")
-    cands = profile.select(*keys, "sec_name").join(best, "sec_name").select(*keys, "material_id").distinct()
-    exact = (cands.join(profile.select(*keys, "sec_name", "boost"), keys)
-             .join(name_scores, ["sec_name", "material_id"])
-             .groupBy(*keys, "material_id").agg(F.sum(F.col("boost") * F.col("s")).alias("score"))
-             .where(F.col("score") > 0))
-    hits = recommend_hits(index, reqs, keys, seeds, exact)
-    ranked = ranked_bundles(hits, keys).where(F.col("rank") <= limit)
-    return ranked.select(F.col(key).alias("website_url"), "rank", "material_id", "weight")
+    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("material_id").asc())
+    short = (_all_page_scores(index, seeds, key).withColumn("_place", F.row_number().over(best))
+             .where(F.col("_place") <= spare * limit + SEED_CAP).drop("_place"))
+    return _first_pages(index, seeds, short, key, limit)
 
 
 def bundle_concept_profiles(index: CatalogIndex) -> DataFrame:
