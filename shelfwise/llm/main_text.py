@@ -37,6 +37,7 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 PARTS = frozenset(("article", "main"))
 SIGMA, REACH = 1.0, 2       # of the Gaussian, in lines
+SPARSE = 40                 # characters per tag below which an article's section is furniture if its name says so
 
 
 class Line(NamedTuple):
@@ -44,6 +45,7 @@ class Line(NamedTuple):
     tags: int
     part: int       # the article or main element around it, else the element it stands in
     marked: bool    # whether ``part`` is an article or main element
+    named: int      # the outermost element around it in the article that is named like furniture, or 0
 
 
 class Open(NamedTuple):
@@ -52,13 +54,20 @@ class Open(NamedTuple):
     skip: bool
     part: int
     marked: bool
+    named: int
 
 
-def is_furniture(tag: str, attributes: dict[str, str | None], inside: Open | None) -> bool:
-    """Whether an element is page furniture by its tag, role, class or id."""
-    if tag in FURNITURE or "hidden" in attributes or (attributes.get("role") or "").lower() in FURNITURE_ROLES:
-        return True
-    if tag in ("html", "body") or tag in PARTS and not (inside and inside.marked):
+def is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element is page furniture by its tag or role."""
+    return tag in FURNITURE or "hidden" in attributes or (attributes.get("role") or "").lower() in FURNITURE_ROLES
+
+
+def has_furniture_name(tag: str, attributes: dict[str, str | None], inside: Open | None) -> bool:
+    """Whether an element's class or id is a name of page furniture.
+
+    Headings are never judged: their names are often made from their text.
+    """
+    if tag in ("html", "body") or tag in HEADINGS or tag in PARTS and not (inside and inside.marked):
         return False
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
     # The first or last part of a name says what the element is: "ad-slot", "site-footer".
@@ -80,8 +89,8 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            top = self.open[-1] if self.open else Open("", 0, False, 0, False)
-            self.lines.append(Line(text, self.tags, top.part, top.marked))
+            top = self.open[-1] if self.open else Open("", 0, False, 0, False, 0)
+            self.lines.append(Line(text, self.tags, top.part, top.marked, top.named))
         self.text, self.tags = [], 0
 
     def leave(self, depth: int) -> None:
@@ -109,7 +118,14 @@ class LineParser(HTMLParser):
             return
         inside = self.open[-1] if self.open else None
         self.number += 1
-        skip = bool(inside and inside.skip) or is_furniture(tag, dict(attrs), inside)
+        skip = bool(inside and inside.skip) or is_furniture(tag, dict(attrs))
+        named = inside.named if inside else 0
+        if not skip and not named and has_furniture_name(tag, dict(attrs), inside):
+            # In an article the name alone does not tell; the text inside decides later.
+            if inside and inside.marked:
+                named = self.number
+            else:
+                skip = True
         if tag == "header":         # of an article only its headings are text
             skip = skip or not (inside and inside.marked)
         elif inside and not skip and tag not in HEADINGS:
@@ -120,7 +136,7 @@ class LineParser(HTMLParser):
             part, marked = inside.part, inside.marked
         else:
             part, marked = self.number, False
-        self.open.append(Open(tag, self.number, skip, part, marked))
+        self.open.append(Open(tag, self.number, skip, part, marked, named))
 
     def handle_startendtag(self, tag, attrs):
         # As in browsers, the slash means nothing on an element that can have content.
@@ -142,6 +158,16 @@ class LineParser(HTMLParser):
             self.text.append(data)
 
 
+def without_sparse(lines: list[Line]) -> list[Line]:
+    """Drop an article's elements that are named like furniture and hold little text for their tags."""
+    sizes: dict[int, list[int]] = {}
+    for line in lines:
+        size = sizes.setdefault(line.named, [0, 0])
+        size[0] += len(line.text)
+        size[1] += max(1, line.tags)
+    return [line for line in lines if not line.named or sizes[line.named][0] >= SPARSE * sizes[line.named][1]]
+
+
 def content_lines(lines: list[Line]) -> np.ndarray:
     """Whether each line is in a content cluster: its smoothed text-to-tag ratio reaches the threshold."""
     ratio = np.array([len(line.text) / max(1, line.tags) for line in lines], dtype=float)
@@ -158,7 +184,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = without_sparse(parser.lines)
     if not lines:
         return ""
     content = content_lines(lines)

@@ -14,6 +14,10 @@ LONG = "This is a paragraph of the article with enough words in it to look like
     (f"<main><div class='cookie-notice'>Cookies!</div><p>{LONG}<script>var a = '</p>';</script></p><form>Name</form>"
      f"<aside>more</aside><p>x", f"{LONG}\nx"),
     (f"<article><header><h1>Title</h1><span>by someone</span></header><p>{LONG}</p></article>", f"Title\n{LONG}"),
+    (f"<article><h2 id='menu-options'>Menu options</h2><p>{LONG}</p><section id='related-work'><h2>Related work</h2>"
+     f"<p>{LONG}</p></section><div class='related'><ul><li><a>Other</a><li><a>More</a></ul></div></article>",
+     f"Menu options\n{LONG}\nRelated work\n{LONG}"),
+    (f"<div><h2 id='social-structure'>Social structure</h2><p>{LONG}</p></div>", f"Social structure\n{LONG}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
