@@ -5,11 +5,13 @@ of text, with the number of tags inside it.  Every line's ratio of text to tags
 smoothed over its neighbours with a Gaussian, and lines above the threshold form the
 content clusters.  The clusters decide which parts of the page are its article; all
 text of these parts is kept, short lines too, except what is marked as page furniture.
+Where several sections of one kind side by side hold content, their siblings belong to it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,6 +39,7 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 PARTS = frozenset(("article", "main"))
 SIGMA, REACH = 1.0, 2       # of the Gaussian, in lines
+SHORT = 25                  # characters per tag of a short line; ratios count by their logarithm above it
 SPARSE = 40                 # characters per tag below which an article's section is furniture if its name says so
 
 
@@ -48,6 +51,12 @@ class Line(NamedTuple):
     named: int      # the outermost element around it in the article that is named like furniture, or 0
 
 
+class Section(NamedTuple):
+    parent: int     # the section around it
+    tag: str
+    name: str       # its class
+
+
 class Open(NamedTuple):
     tag: str
     number: int
@@ -83,6 +92,7 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[Open] = []
         self.lines: list[Line] = []
+        self.sections: dict[int, Section] = {}      # outside articles, in order of their start
         self.text: list[str] = []
         self.tags = self.number = 0
 
@@ -136,6 +146,7 @@ class LineParser(HTMLParser):
             part, marked = inside.part, inside.marked
         else:
             part, marked = self.number, False
+            self.sections[part] = Section(inside.part if inside else 0, tag, dict(attrs).get("class") or "")
         self.open.append(Open(tag, self.number, skip, part, marked, named))
 
     def handle_startendtag(self, tag, attrs):
@@ -169,8 +180,12 @@ def without_sparse(lines: list[Line]) -> list[Line]:
 
 
 def content_lines(lines: list[Line]) -> np.ndarray:
-    """Whether each line is in a content cluster: its smoothed text-to-tag ratio reaches the threshold."""
-    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines], dtype=float)
+    """Whether each line is in a content cluster: its smoothed text-to-tag ratio reaches the threshold.
+
+    The threshold is the standard deviation.  Ratios count by their logarithm, so that one
+    very long line cannot raise it above normal text.
+    """
+    ratio = np.log1p(np.array([len(line.text) / max(1, line.tags) for line in lines], dtype=float) / SHORT)
     steps = np.arange(-REACH, REACH + 1)
     kernel = np.exp(-steps**2 / (2 * SIGMA**2))
     near = np.convolve(ratio, kernel, mode="full")[REACH:REACH + len(ratio)]
@@ -178,6 +193,21 @@ def content_lines(lines: list[Line]) -> np.ndarray:
     return near >= min(near.std(), near.max())
 
 
+def with_siblings(parts: set[int], sections: dict[int, Section]) -> set[int]:
+    """Add the sections without content that have two or more siblings of their kind with content."""
+    holding = set()
+    for part in parts:
+        while part in sections and part not in holding:
+            holding.add(part)
+            part = sections[part].parent
+    kinds = Counter(sections[part] for part in holding)
+    added: set[int] = set()
+    for part, section in sections.items():
+        if part not in holding and (kinds[section] >= 2 or section.parent in added):
+            added.add(part)
+    return parts | added
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none."""
     parser = LineParser()
@@ -192,6 +222,8 @@ def main_text(html: str | None) -> str:
     parts = {line.part for line, good in zip(lines, content) if good and line.marked == marked}
     if not parts:       # the marked part is too thin to stand out
         parts = {line.part for line in lines if line.marked}
+    if not marked:
+        parts = with_siblings(parts, parser.sections)
     return "\n".join(line.text for line in lines if line.part in parts)
 
 

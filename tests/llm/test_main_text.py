@@ -23,6 +23,16 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_one_long_paragraph_hides_no_section():
+    texts = ["x" * 300] * 20 + ["y" * 5000] + ["x" * 300] * 19
+    assert main_text("".join(f"<section><p>{t}</p></section>" for t in texts)) == "\n".join(texts)
+
+
+def test_short_sections_between_long_ones():
+    texts = [LONG * 20] * 4 + ["Short."] * 7 + [LONG * 20] * 4
+    assert main_text("".join(f"<div class='part'><p>{t}</p></div>" for t in texts)) == "\n".join(texts)
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (1, None, None), (None, "u", f"<p>{LONG}"), (2, "u", "<p>" + "word " * 100_000)]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id bigint, url string, html string, text int")
