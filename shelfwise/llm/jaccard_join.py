@@ -7,8 +7,8 @@
 3. Inside a rough group a signature tree finds the links.  Its leaves hold token
    bitmaps and sizes, its inner nodes the OR of the bitmaps and the range of sizes.
    Two tree nodes are walked together and dropped as soon as the largest overlap
-   their bitmaps and sizes allow is too small.  Pairs of documents that remain are
-   compared shingle by shingle.
+   their bitmaps and sizes allow is too small.  All pairs of documents that remain are
+   compared shingle by shingle, a leaf at a time, and counted as links of both.
 4. Linked nodes are joined into components.
 
 A rough group too large for one task is cut into blocks, and every pair of blocks is
@@ -41,6 +41,11 @@ def bands_for(percent: int) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
 
+def _node_ids(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each set of shingles; none may be empty."""
+    return mixed(np.add.reduceat(mixed(values), starts) + sizes.astype(np.uint64))
+
+
 def _min_hashes(values: np.ndarray, begin: np.ndarray, bands: int) -> np.ndarray:
     """One hash per text and band, from the smallest values of BAND_ROWS permutations each."""
     short = (values >> np.uint64(32)).astype(np.uint32)
@@ -66,7 +71,7 @@ def _set_rows(width: int, bands: int):
             keys = np.zeros((0, bands), dtype=np.uint64)
             if len(full):
                 starts = begin[:-1][full]
-                node[full] = mixed(np.add.reduceat(mixed(values), starts) + sizes[full].astype(np.uint64))
+                node[full] = _node_ids(values, starts, sizes[full])
                 keys = _min_hashes(values, np.append(starts, len(values)), bands)
             ends = np.concatenate(([0], np.cumsum(np.where(sizes > 0, bands, 0)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -100,13 +105,16 @@ class SignatureTree:
             step = FANOUT
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For sorted sets in order of size: the first member of each one's linked group.
+def linked(sets: list[np.ndarray], percent: int, copies: np.ndarray | None = None, block: np.ndarray | None = None,
+           inner: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted sets in order of size: the first member of each one's linked group, and its number of links.
 
-    Two sets link when 100 * intersection >= percent * union.  Pairs already in the
-    same group are not compared again, because only the groups are wanted.
+    Two sets link when 100 * intersection >= percent * union.  A link counts as often as
+    the other set has ``copies``.  Two sets of the same ``block`` are compared only if
+    they are ``inner``.  By default each set is there once, and all pairs are compared.
     """
     parent = list(range(len(sets)))
+    links = np.zeros(len(sets), dtype=np.int64)
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -115,32 +123,43 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         return i
 
     if len(sets) < 2:
-        return np.array(parent, dtype=np.int64)
+        return np.array(parent, dtype=np.int64), links
+    copies = np.ones(len(sets), np.int64) if copies is None else copies
+    block = np.zeros(len(sets), np.int64) if block is None else block
+    inner = np.ones(len(sets), bool) if inner is None else inner
     tree = SignatureTree(sets)
     share = percent / (100 + percent)   # overlap needed, as a share of both sizes together
+    begin = np.concatenate(([0], np.cumsum(tree.size)))
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holds = np.zeros((codes.max() + 1, LEAF), dtype=np.uint8)      # which sets of one leaf hold each shingle
+    held = -1
 
     def leaves(i: int, j: int) -> None:
-        a = range(i * LEAF, min(len(sets), (i + 1) * LEAF))
-        b = range(j * LEAF, min(len(sets), (j + 1) * LEAF))
-        roots_a, roots_b = [root(x) for x in a], [root(x) for x in b]
-        if len({*roots_a, *roots_b}) == 1:
+        nonlocal held
+        a, b = (slice(k * LEAF, min(len(sets), (k + 1) * LEAF)) for k in (i, j))
+        common = np.bitwise_count(tree.bits[a, None] & tree.bits[None, b]).sum(axis=2)
+        both = tree.size[a, None] + tree.size[None, b]
+        most = common + np.minimum(tree.spare[a, None], tree.spare[None, b])
+        most = np.minimum(most, np.minimum(tree.size[a, None], tree.size[None, b]))
+        possible = (most >= share * both - 1e-6) & ((block[a, None] != block[None, b]) | inner[a, None])
+        if i == j:
+            possible = np.triu(possible, 1)
+        if not possible.any():
             return
-        common = np.bitwise_count(tree.bits[a.start:a.stop, None] & tree.bits[None, b.start:b.stop]).sum(axis=2)
-        size_a, size_b = tree.size[a.start:a.stop, None], tree.size[None, b.start:b.stop]
-        most = common + np.minimum(tree.spare[a.start:a.stop, None], tree.spare[None, b.start:b.stop])
-        most = np.minimum(most, np.minimum(size_a, size_b))
-        for x, y in np.argwhere(most >= share * (size_a + size_b) - 1e-6).tolist():
-            x, y = a[x], b[y]
-            if x >= y and i == j:
-                continue
-            rx, ry = root(x), root(y)
-            if rx == ry:
-                continue
-            both = np.concatenate((sets[x], sets[y]))
-            both.sort()
-            same = int((both[1:] == both[:-1]).sum())
-            if 100 * same >= percent * (len(both) - same):
-                parent[max(rx, ry)] = min(rx, ry)
+        if held != i:
+            if held >= 0:
+                holds[codes[begin[held * LEAF]:begin[min(len(sets), (held + 1) * LEAF)]]] = 0
+            holds[codes[begin[a.start]:begin[a.stop]], np.repeat(np.arange(a.stop - a.start), tree.size[a])] = 1
+            held = i
+        there = holds[codes[begin[b.start]:begin[b.stop]]]
+        same = np.add.reduceat(there, begin[b] - begin[b.start], axis=0, dtype=np.int64).T[:a.stop - a.start]
+        link = possible & (100 * same >= percent * (both - same))
+        links[a] += link @ copies[b]
+        links[b] += copies[a] @ link
+        roots_a, roots_b = (np.array([root(x) for x in range(k.start, k.stop)]) for k in (a, b))
+        for x, y in np.argwhere(link & (roots_a[:, None] != roots_b)).tolist():
+            rx, ry = root(a.start + x), root(b.start + y)
+            parent[max(rx, ry)] = min(rx, ry)
 
     stack = [(len(tree.levels) - 1, 0, 0)]
     while stack:
@@ -158,23 +177,33 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             continue
         below = len(tree.levels[level - 1][1])
         kids = [range(k * FANOUT, min(below, (k + 1) * FANOUT)) for k in (i, j)]
-        # Pushed in reverse, so that neighbours in size are compared first.
-        pairs = [(level - 1, x, y) for x in kids[0] for y in kids[1] if i != j or x <= y]
-        stack.extend(sorted(pairs, key=lambda p: p[1] - p[2]))
-    return np.array([root(i) for i in range(len(sets))], dtype=np.int64)
+        stack.extend((level - 1, x, y) for x in kids[0] for y in kids[1] if i != j or x <= y)
+    return np.array([root(i) for i in range(len(sets))], dtype=np.int64), links
 
 
 def _links(width: int, percent: int):
     def links(table: pa.Table) -> pa.Table:
         sets: list[np.ndarray] = []
+        own = []
         for batch in slices(iter(table.to_batches()), "text"):
             values, begin = shingle_sets(batch.column("text"), width)
             sets += [values[i:j] for i, j in zip(begin[:-1], begin[1:])]
+            full = np.flatnonzero(np.diff(begin))
+            ids = np.zeros(batch.num_rows, dtype=np.uint64)
+            if len(full):
+                ids[full] = _node_ids(values, begin[:-1][full], np.diff(begin)[full])
+            own.append(ids.view(np.int64))
+        # A repeated doc_id brings every text under it: each node keeps its own, once.
         nodes = table.column("node").to_numpy()
-        order = np.argsort([len(s) for s in sets], kind="stable")
-        first = linked([sets[i] for i in order], percent)
+        right = np.flatnonzero(np.concatenate(own) == nodes)
+        right = right[np.unique(nodes[right], return_index=True)[1]]
+        order = right[np.argsort([len(sets[i]) for i in right], kind="stable")]
+        copies, block, inner = (table.column(c).to_numpy()[order] for c in ("copies", "block", "inner"))
+        first, n = linked([sets[i] for i in order], percent, copies, block, inner)
         a, b = nodes[order], nodes[order[first]]
-        return pa.table({"a": pa.array(a[a != b], pa.int64()), "b": pa.array(b[a != b], pa.int64())})
+        some = (a != b) | (n > 0)
+        return pa.table({"a": pa.array(a[some], pa.int64()), "b": pa.array(b[some], pa.int64()),
+                         "n_links": pa.array(n[some], pa.int64())})
     return links
 
 
@@ -194,13 +223,13 @@ def only_possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one per row of ``documents`` (doc_id bigint, text).
+    """Rows (doc_id, n_shingles, component_id, n_links), one per row of ``documents`` (doc_id bigint, text).
 
     ``n_shingles`` counts the distinct ``width``-word shingles; a text with fewer
     words has one shingle, its whole sequence.  Documents link when their sets'
     Jaccard similarity is at least ``percent``; ``component_id`` is the smallest
-    doc_id reachable by links.  A null text or one without words has 0 shingles and
-    links with nothing.  A row without doc_id takes no part and has a null component.
+    doc_id reachable by links, and ``n_links`` counts the rows linked with this one.  A null text or one without words has 0 shingles and
+    links with nothing.  A row without doc_id takes no part: it has a null component and 0 links.
     Repeated rows are linked copies.  Other columns are ignored.
     """
     bands = bands_for(percent)
@@ -217,8 +246,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                                   .select("a", F.col("node").alias("b")))
 
     # One text for each node in a group, with the group's block count.
-    chosen = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    chosen = stored(chosen.join(groups, "node"), "grouped-sets")
+    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
+                                      F.count("*").alias("copies"))
+    chosen = stored(nodes.join(groups, "node"), "grouped-sets")
     sizes = chosen.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -226,15 +256,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
              .withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .where("blocks = 1 or block != other")
-             .select("doc_id", "node", "component", F.least("block", "other").alias("low"),
+             # Pairs within a block are compared in one of its tasks only, the one with the next block.
+             .withColumn("inner", F.col("other") == (F.col("block") + 1) % F.col("blocks"))
+             .select("doc_id", "node", "component", "copies", "block", "inner", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
-    found = (only_possible(docs, chosen).join(parts, "doc_id").groupBy("component", "low", "high")
-             .applyInArrow(_links(width, percent), "a bigint, b bigint"))
+    found = stored(only_possible(docs, chosen).join(parts, "doc_id").groupBy("component", "low", "high")
+                   .applyInArrow(_links(width, percent), "a bigint, b bigint, n_links bigint"), "links")
     joined = connected_components(found)
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("others"))
+    grouped = nodes.select("node", "copies").join(joined, "node", "left").join(counts, "node", "left").select(
+        "node", "component", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
 
-    labelled = sets.drop("bands").join(joined, "node", "left").withColumn(
+    labelled = sets.drop("bands").join(grouped, "node", "left").withColumn(
         "component", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node")))
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("lowest")).where("component is not null")
     return labelled.join(lowest, "component", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id"))
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id"),
+        F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("bigint").alias("n_links"))
