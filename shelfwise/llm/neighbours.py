@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
-A bounded sample of the vectors is split into clusters of equal size, whose means are
-the centroids.  Every vector goes to the posting list of its nearest centroid, and
+Vectors are indexed by ranges of their length, so that a few long ones, which are near
+to very many queries, are never lost among the others; a query searches all ranges.  A
+bounded sample of each range is split into clusters of equal size, whose means are the
+centroids.  Every vector goes to the posting list of its nearest centroid, and
 vectors near a boundary also to the lists whose centroid is almost as near.  A query
 finds its nearest centroids by walking a graph that links each centroid with its
 neighbours, and reads the lists whose distance is within a ratio of the best one.  The
@@ -22,8 +24,10 @@ from pyspark.sql import Window
 
 from shelfwise.llm.components import stored
 
-SAMPLE = 20_000         # most vectors that the index is fitted on
-LISTS = 64              # posting lists
+SAMPLE = 20_000         # most vectors that the index of a range is fitted on
+ASKED = 200             # vectors whose neighbours in the sample set the distance ratio
+LISTS = 64              # posting lists of a range at most
+LIST_ROWS = 40          # vectors in a list at least; a smaller range is one list that every query reads
 COPIES = 4              # lists that a boundary vector is in at most
 BOUNDARY = 1.05         # distance, as a ratio of the nearest centroid's, up to which a vector is copied
 RECALL = 0.97           # of the sample's neighbours that the chosen lists must hold
@@ -33,7 +37,8 @@ TOP = 20
 
 
 class Index(NamedTuple):
-    longest: float          # norm of the longest sample vector
+    first: int              # number of its first list
+    longest: float          # norm of the longest vector
     centroids: np.ndarray   # with one more dimension, which turns inner products into distances
     links: np.ndarray
     ratio: float
@@ -89,19 +94,20 @@ def walk(vectors: np.ndarray, centroids: np.ndarray, links: np.ndarray) -> np.nd
     return seen
 
 
-def fit(vectors: np.ndarray, lists: int = LISTS, recall: float = RECALL) -> Index:
-    """Centroids, their graph, and the distance ratio that keeps ``recall`` of the sample's own neighbours."""
+def fit(vectors: np.ndarray, ids: np.ndarray, asked: np.ndarray, asked_ids: np.ndarray, longest: float, first: int = 0,
+        lists: int = LISTS, recall: float = RECALL) -> Index:
+    """Centroids, their graph, and the distance ratio that keeps ``recall`` of the neighbours of ``asked`` in the sample."""
     rng = np.random.default_rng(3)
-    longest = float(np.linalg.norm(vectors, axis=1).max()) * 1.0001
     lifted = _lifted(vectors, longest)
     centroids = balanced_means(lifted, min(lists, len(vectors)), rng).astype(np.float32)
     links = np.argsort(_distances(centroids, centroids), axis=1, kind="stable")[:, 1:LINKS + 1]
     if not links.shape[1]:
         links = np.zeros((len(centroids), 1), dtype=np.int64)
-    index = Index(longest, centroids, links, 1.0)
-    asked = rng.choice(len(vectors), min(200, len(vectors)), replace=False)
-    top = np.argsort(-(vectors[asked] @ vectors.T), axis=1)[:, 1:TOP + 1]
-    distance = walk(_asked(vectors[asked], longest), centroids, links)
+    index = Index(first, longest, centroids, links, 1.0)
+    score = asked @ vectors.T
+    score[asked_ids[:, None] == ids] = -np.inf
+    top = np.argsort(-score, axis=1)[:, :min(TOP, max(1, len(vectors) - 1))]
+    distance = walk(_asked(asked, longest), centroids, links)
     relative = distance / distance.min(axis=1, keepdims=True)
     home = posting_lists(index, vectors)
     needed = np.array([min(relative[q, c] for c in home[v]) for q, near in enumerate(top) for v in near] or [1.0])
@@ -183,11 +189,25 @@ def search(embeddings: DataFrame, every: int = 20, top: int = TOP, lists: int =
     Repeated ids count as one vector (an arbitrary one of them if they differ).
     """
     result = "query_id bigint, vec_id bigint, score double"
-    vectors = stored(usable(embeddings).dropDuplicates(["id"]), "vectors")
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    if not rows.num_rows:
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # Within a range the longest vector has at most twice the length of the shortest; unit vectors share one.
+    vectors = stored(usable(embeddings).dropDuplicates(["id"]).withColumn("norm", norm)
+                     .withColumn("range", F.floor(F.log2("norm") + 0.5)), "vectors")
+    ranges = vectors.groupBy("range").agg(F.max("norm").alias("longest"), F.count("*").alias("n")).orderBy("range").collect()
+    if not ranges:
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    index = fit(_matrix(rows.column("vector")), lists)
+
+    def sampled(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.orderBy(F.xxhash64("id"), "id").limit(most).select("id", "vector").toArrow()
+        return _matrix(rows.column("vector")), rows.column("id").to_numpy()
+
+    some, some_ids = sampled(vectors, ASKED)
+    indexes: dict[int, Index] = {}
+    first = 0
+    for r in ranges:
+        indexes[r["range"]] = index = fit(*sampled(vectors.where(F.col("range") == r["range"]), sample), some, some_ids,
+                                          r["longest"] * 1.0001, first, min(lists, max(1, r["n"] // LIST_ROWS)))
+        first += len(index.centroids)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Vectors with their lists, and queries with the lists to read."""
@@ -195,19 +215,25 @@ def search(embeddings: DataFrame, every: int = 20, top: int = TOP, lists: int =
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
                 ids, values = part.column("id").to_numpy(), _matrix(part.column("vector"))
-                home = posting_lists(index, values)
-                row = [np.repeat(np.arange(len(ids)), [len(h) for h in home])]
-                where = [np.concatenate(home)]
+                row, where, asked = [], [], []
+                of_range = part.column("range").to_numpy()
                 asks = np.flatnonzero(ids % every == 0)
-                if len(asks):
-                    distance = walk(_asked(values[asks], index.longest), index.centroids, index.links)
-                    q, c = np.nonzero(distance <= distance.min(axis=1, keepdims=True) * index.ratio)
-                    row.append(asks[q])
-                    where.append(c)
-                asked = np.arange(sum(map(len, row))) >= len(row[0])
+                for number, index in indexes.items():
+                    own = np.flatnonzero(of_range == number)
+                    if len(own):
+                        home = posting_lists(index, values[own])
+                        row.append(np.repeat(own, [len(h) for h in home]))
+                        where.append(np.concatenate(home) + index.first)
+                        asked.append(np.zeros(len(row[-1]), bool))
+                    if len(asks):
+                        distance = walk(_asked(values[asks], index.longest), index.centroids, index.links)
+                        q, c = np.nonzero(distance <= distance.min(axis=1, keepdims=True) * index.ratio)
+                        row.append(asks[q])
+                        where.append(c + index.first)
+                        asked.append(np.ones(len(q), bool))
                 at = pa.array(np.concatenate(row))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(at), part.column("vector").take(at), pa.array(asked),
+                    [part.column("id").take(at), part.column("vector").take(at), pa.array(np.concatenate(asked)),
                      pa.array(np.concatenate(where), pa.int64())],
                     names=["id", "vector", "asked", "list"])
 

@@ -26,6 +26,21 @@ def test_recall_and_exact_scores(spark):
     assert set(found.query_id) == set(range(0, 3000, 20)) and hits / len(found) >= 0.9
 
 
+def test_long_vectors_outside_the_sample_are_found(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    vectors = centres[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 16)) * 0.1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    long = np.arange(1, 4000, 400)
+    vectors[long] *= 20
+    found = search(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA), sample=500).toPandas()
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert set(np.argsort(-scores)[:20]) & set(long) <= set(rows.vec_id)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [0.0, 1.0], 0)], SCHEMA)
     assert [tuple(r) for r in search(few).orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
