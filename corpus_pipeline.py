@@ -20,10 +20,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id; rows without id come last.
+
+    Rows are told apart by a key of their own, as ids can repeat or be missing.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ Only source totals and block quotas pass through the driver: one row per source,
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -59,8 +59,13 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.vstack((split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)))
 
 
+def _drawn(*more: Column) -> Column:
+    """A random number for each document, from its id, or from its text if it has none."""
+    return F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), *more)
+
+
 def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, weights: tuple[float, ...] = WEIGHTS,
-             share: float = SHARE, epochs: int = EPOCHS) -> DataFrame:
+             share: float = SHARE, epochs: int = EPOCHS, key: str | None = None) -> DataFrame:
     """What the mix takes: documents (doc_id, text, source) as (doc_id, source, size, source_size, target, shards).
 
     ``size`` counts the words (runs of anything but ASCII white space; 0 for a null
@@ -68,13 +73,15 @@ def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, weights:
     mix leaves the document out, at most ``epochs`` entries.  A source's taken words
     differ from ``target`` by at most half of one document for each pass.  Documents
     without words are never taken.  The result depends only on the rows and ``seed``;
-    repeated rows are separate documents.  A null source is a source of its own.
+    repeated rows are separate documents.  A null source is a source of its own.  The
+    column ``key``, if given, is returned too.
     """
     spark = documents.sparkSession
+    keys = [key] if key else []
     sized = stored(documents.select(
-        "doc_id", "source",
+        *keys, "doc_id", "source",
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw")), "sized")
+        _drawn(F.lit(seed)).alias("draw")), "sized")
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     targets = target_words([r["words"] for r in totals], weights, share, epochs)
@@ -98,7 +105,7 @@ def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, weights:
     cells = rows.groupBy("source_no", "cell").agg(F.sum("size").alias("in_cell"))
     before = cells.select("source_no", "cell", (F.sum("in_cell").over(
         Window.partitionBy("source_no").orderBy("cell")) - F.col("in_cell")).alias("before"))
-    in_cell = Window.partitionBy("source_no", "cell").orderBy("draw", "doc_id", "size").rowsBetween(
+    in_cell = Window.partitionBy("source_no", "cell").orderBy("draw", "doc_id", "size", *keys).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("up_to", F.sum("size").over(in_cell)).join(before, ["source_no", "cell"]).withColumn(
         "middle", F.col("before") + F.col("up_to") - F.col("size") / 2)
@@ -110,20 +117,21 @@ def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, weights:
                   .join(blocks.withColumnRenamed("shard", f"shard_{epoch}"), ["source_no", "block"], "left")
                   .drop("block"))
         shard_of.append(f"shard_{epoch}")
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select(*keys, "doc_id", "source", "size", "source_size", "target",
                          F.array_compact(F.array(*shard_of)).alias("shards"))
 
 
 def mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, **options) -> DataFrame:
     """The mixed documents themselves: every taken copy, gathered by shard and shuffled within it.
 
-    Rows keep the columns of ``documents``; a document taken twice appears twice.  Rows
-    with the same doc_id are taken as often as the first of them.
+    Rows keep the columns of ``documents``; a document taken twice appears twice.  Each
+    row is drawn on its own, also if its doc_id repeats or is null.
     """
-    taken = (plan_mix(documents, shards, seed, **options).groupBy("doc_id").agg(F.max("shards").alias("_shards"))
-             .where(F.size("_shards") > 0))
-    return (documents.join(taken, "doc_id").withColumn("_shard", F.explode("_shards"))
-            .repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "_shard", F.lit(seed + 1)))
+    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    taken = (plan_mix(keyed, shards, seed, key="_row", **options).where(F.size("shards") > 0)
+             .select("_row", F.col("shards").alias("_shards")))
+    return (keyed.join(taken, "_row").withColumn("_shard", F.explode("_shards"))
+            .repartition(shards, "_shard").sortWithinPartitions("_shard", _drawn(F.col("_shard"), F.lit(seed + 1)))
             .select(*documents.columns))
 
 

@@ -36,3 +36,12 @@ def test_mixed_rows(documents):
     assert mixed.columns == documents.columns
     drawn = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert drawn == {k: n for k, n in copies.items() if n}
+
+
+def test_every_row_is_drawn_on_its_own(spark):
+    rows = [(None if i % 2 else 5, f"text {i} " * 5, f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    drawn = mixing.mix(docs).collect()
+    planned = mixing.plan_mix(docs).selectExpr("sum(size(shards))").first()[0]
+    assert len(drawn) == planned and {r.doc_id for r in drawn} == {None, 5}
+    assert max(sum(r.text == t for r in drawn) for t in {r.text for r in drawn}) <= 2
