@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (fingerprints, jaccard_join, language_model, languages, main_text, mixing, neighbours, packing,
-                           quality, secrets)
+                           quality, ranked_search, secrets, vector_groups)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document the standard mix of sources takes."""
     return mixing.mix_report(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9."""
+    return vector_groups.near_duplicates(table(spark, folder, "embeddings"))
