@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, stored
+from shelfwise.llm.memory import releasing
 from shelfwise.llm.words import mixed, shingle_sets, slices
 
 MISS = 1e-7             # chance that the bands miss a pair exactly at the asked similarity
@@ -234,7 +235,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     bands = bands_for(percent)
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = stored(docs.mapInArrow(_set_rows(width, bands),
+    sets = stored(docs.mapInArrow(releasing(_set_rows(width, bands)),
                                   "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"), "shingle-sets")
     named = sets.where("node is not null and doc_id is not null")
 

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import stored
+from shelfwise.llm.memory import releasing
 from shelfwise.llm.words import buffer_of, slices, word_hashes
 
 SEQUENCE = 2048
 END_ID = 1
 GROUP_PIECES = 20_000
-KNOWN_UNITS = 300_000       # tokenized words that a worker remembers
+KNOWN_UNITS = 100_000       # tokenized words that a worker remembers
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -163,7 +164,7 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, length: int = S
     ranks = (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANKS).read_bytes()
     pieces = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     cut = stored(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-                 .mapInArrow(_pieces(ranks, length, end_id), pieces), "pieces")
+                 .mapInArrow(releasing(_pieces(ranks, length, end_id)), pieces), "pieces")
     groups = 1 + cut.count() // GROUP_PIECES
     return (cut.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
             .groupBy("group").applyInArrow(_packed(length), f"{pieces}, sequence_id bigint, offset bigint"))

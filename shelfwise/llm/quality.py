@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfwise.llm.memory import releasing
 from shelfwise.llm.words import buffer_of, lowered, slices, word_bounds, word_hashes
 
 LABELLED = 4000     # most labelled documents that a model is fitted on
@@ -132,4 +133,4 @@ def score(documents: DataFrame, model: Model | None, column: str = "score") -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(votes(model, batch.column("text")))],
                                              names=[*names, column])
 
-    return documents.mapInArrow(scored, StructType([*documents.schema, StructField(column, DoubleType())]))
+    return documents.mapInArrow(releasing(scored), StructType([*documents.schema, StructField(column, DoubleType())]))
