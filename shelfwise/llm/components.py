@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.session import new_work_path
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared work folder and read it back, which cuts its lineage."""
     path = new_work_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,8 @@ of text, with the number of tags inside it.  Every line's ratio of text to tags
 smoothed over its neighbours with a Gaussian, and lines above the threshold form the
 content clusters.  The clusters decide which parts of the page are its article; all
 text of these parts is kept, short lines too, except what is marked as page furniture.
-Where several sections of one kind side by side hold content, their siblings belong to it.
+Names that only furniture has always count; names that may be an article's topic, as
+"related-work", count only where there is little text for the tags.  Where several sections of one kind side by side hold content, their siblings belong to it.
 """
 
 from __future__ import annotations
@@ -32,15 +33,17 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Names that authors give to furniture in class and id, and roles that say the same.
-FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice notices notification pagination popup promo promotion recommended related replies respond share sharing
-    sidebar social sponsor sponsored subscribe toolbar widget""".split())
+FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus footer gdpr masthead modal nav navbar navigation newsletter pagination popup promo replies respond
+    share sharing sidebar sponsor sponsored subscribe toolbar widget""".split())
+# Names that can also come from the topic of an article's section.
+TOPIC_NAMES = frozenset("""alert banner disclaimer header menu notice notices notification promotion recommended related
+    social""".split())
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 PARTS = frozenset(("article", "main"))
 SIGMA, REACH = 1.0, 2       # of the Gaussian, in lines
 SHORT = 25                  # characters per tag of a short line; ratios count by their logarithm above it
-SPARSE = 40                 # characters per tag below which an article's section is furniture if its name says so
+SPARSE = 40                 # characters per tag below which an article's section with a topic's name is furniture
 
 
 class Line(NamedTuple):
@@ -48,7 +51,7 @@ class Line(NamedTuple):
     tags: int
     part: int       # the article or main element around it, else the element it stands in
     marked: bool    # whether ``part`` is an article or main element
-    named: int      # the outermost element around it in the article that is named like furniture, or 0
+    named: int      # the outermost element around it in the article that has a topic's name, or 0
 
 
 class Section(NamedTuple):
@@ -71,18 +74,21 @@ def is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in FURNITURE or "hidden" in attributes or (attributes.get("role") or "").lower() in FURNITURE_ROLES
 
 
-def has_furniture_name(tag: str, attributes: dict[str, str | None], inside: Open | None) -> bool:
-    """Whether an element's class or id is a name of page furniture.
+def furniture_names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """What an element's class and id say that it is, as far as that can be furniture.
 
-    Headings are never judged: their names are often made from their text.
+    Headings are never judged: their names are often made from their text.  An article or
+    main element is judged by whole names only, as parts of these describe its layout.
     """
-    if tag in ("html", "body") or tag in HEADINGS or tag in PARTS and not (inside and inside.marked):
-        return False
+    if tag in ("html", "body") or tag in HEADINGS:
+        return set()
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+    if tag in PARTS:
+        return FURNITURE_NAMES & set(names)
     # The first or last part of a name says what the element is: "ad-slot", "site-footer".
     ends = {part for name in names for part in (re.split(r"[-_]+", name)[0], re.split(r"[-_]+", name)[-1])
             if not re.match(r"(has|no|with|without)[-_]", name)}
-    return bool(ends & FURNITURE_NAMES)
+    return ends & (FURNITURE_NAMES | TOPIC_NAMES)
 
 
 class LineParser(HTMLParser):
@@ -93,6 +99,7 @@ class LineParser(HTMLParser):
         self.open: list[Open] = []
         self.lines: list[Line] = []
         self.sections: dict[int, Section] = {}      # outside articles, in order of their start
+        self.around: dict[int, int] = {}            # the element around each article or main element
         self.text: list[str] = []
         self.tags = self.number = 0
 
@@ -130,18 +137,18 @@ class LineParser(HTMLParser):
         self.number += 1
         skip = bool(inside and inside.skip) or is_furniture(tag, dict(attrs))
         named = inside.named if inside else 0
-        if not skip and not named and has_furniture_name(tag, dict(attrs), inside):
-            # In an article the name alone does not tell; the text inside decides later.
-            if inside and inside.marked:
-                named = self.number
-            else:
-                skip = True
+        names = set() if skip else furniture_names(tag, dict(attrs))
+        if names & FURNITURE_NAMES or names and not (inside and inside.marked):
+            skip = True
+        elif names:     # in an article such a name alone does not tell; the text inside decides later
+            named = named or self.number
         if tag == "header":         # of an article only its headings are text
             skip = skip or not (inside and inside.marked)
         elif inside and not skip and tag not in HEADINGS:
             skip = inside.tag == "header"
         if tag in PARTS:
             part, marked = self.number, True
+            self.around[part] = inside.number if inside else 0
         elif inside and (inside.marked or tag not in ("body", "div", "section", "td")):
             part, marked = inside.part, inside.marked
         else:
@@ -170,7 +177,7 @@ class LineParser(HTMLParser):
 
 
 def without_sparse(lines: list[Line]) -> list[Line]:
-    """Drop an article's elements that are named like furniture and hold little text for their tags."""
+    """Drop an article's elements that have a topic's name and hold little text for their tags."""
     sizes: dict[int, list[int]] = {}
     for line in lines:
         size = sizes.setdefault(line.named, [0, 0])
@@ -222,7 +229,10 @@ def main_text(html: str | None) -> str:
     parts = {line.part for line, good in zip(lines, content) if good and line.marked == marked}
     if not parts:       # the marked part is too thin to stand out
         parts = {line.part for line in lines if line.marked}
-    if not marked:
+    if marked:          # articles beside one with content belong to it, however short
+        beside = {parser.around[part] for part in parts}
+        parts |= {part for part, around in parser.around.items() if around in beside}
+    else:
         parts = with_siblings(parts, parser.sections)
     return "\n".join(line.text for line in lines if line.part in parts)
 

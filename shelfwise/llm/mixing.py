@@ -127,7 +127,7 @@ def mix(documents: DataFrame, shards: int = SHARDS, seed: int = 1, **options) ->
     Rows keep the columns of ``documents``; a document taken twice appears twice.  Each
     row is drawn on its own, also if its doc_id repeats or is null.
     """
-    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents", "zstd")
     taken = (plan_mix(keyed, shards, seed, key="_row", **options).where(F.size("shards") > 0)
              .select("_row", F.col("shards").alias("_shards")))
     return (keyed.join(taken, "_row").withColumn("_shard", F.explode("_shards"))
