@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows are told apart by a key of their own, as ids can repeat or be missing.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents", "zstd")
     groups = jaccard_join.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
