@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
+from shelfwise.operators import results as R
 from shelfwise.operators import scoring as S
 from shelfwise.session import new_work_path
 from shelfwise.sources import store
@@ -114,6 +115,5 @@ def search_images(images: DataFrame, text: str, sources: list[str] | Column, lic
     pg = page if page else 1
     hits = image_hits(images, text, sources, licenses, terms)
     order = [F.col("score").desc(), F.col("id").asc()]
-    page_rows = hits.orderBy(*order).offset((pg - 1) * lim).limit(lim) if pg > 1 else hits.orderBy(*order).limit(lim)
-    page_rows = page_rows.withColumn("_rank", F.row_number().over(Window.orderBy(*order)) + (pg - 1) * lim)
-    return format_images(page_rows, metadata_prefix, weight=F.col("weight"), rank=F.col("_rank"))
+    page_rows = R.page_of(hits, order, (pg - 1) * lim, lim)
+    return format_images(page_rows, metadata_prefix, weight=F.col("weight"), rank=F.col("rank"))

@@ -231,6 +231,26 @@ def recommend_with_fallback(index: CatalogIndex, requests: DataFrame) -> DataFra
     return rec_rows.unionByName(search_rows)
 
 
+def in_full(materials: DataFrame, answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answers (request_id, source, rank, material_id, weight) in full result form.
+
+    Contents and concepts follow each request's own options (``content_extension``,
+    ``wikipedia`` and ``wikipedia_limit``), which never change its hits.  ``requests`` has
+    normalized option columns.
+    """
+    options = requests.select(SB.KEY, "ext", F.col("wikipedia").alias("with_concepts"), "wikipedia_limit")
+    records = answers.join(options.dropDuplicates([SB.KEY]), SB.KEY).join(materials, "material_id")
+    return R.format_materials(records, weight=F.col("weight"), rank=F.col("rank"), extension=F.col("ext"),
+                              wikipedia=F.col("with_concepts"), wikipedia_limit=F.col("wikipedia_limit"),
+                              keys=[SB.KEY, "source"])
+
+
+def recommend_results(index: CatalogIndex, requests: DataFrame) -> DataFrame:
+    """:func:`recommend_with_fallback` for a table of requests, every hit in full result form."""
+    answers = recommend_with_fallback(index, requests)
+    return in_full(index.materials, answers, FL.normalized_request_columns(requests))
+
+
 def _page_requests(index: CatalogIndex, key: str, limit: int = 20, page: int = 1) -> DataFrame:
     """One unfiltered request per distinct page URL of the catalog."""
     pages = index.facts.where(F.col("website_url").isNotNull()).select(F.col("website_url").alias(key)).distinct()
@@ -323,19 +343,41 @@ def page_scores(index: CatalogIndex, profile: DataFrame) -> DataFrame:
     return score_profile(terms, profile, [SB.KEY])
 
 
-def page_hits(index: CatalogIndex, request: DataFrame) -> DataFrame:
+def page_hits(index: CatalogIndex, request: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """:func:`recommend_hits` of a single request with normalized options."""
-    seeds = page_seeds(index, request)
+    seeds = page_seeds(index, request) if seeds is None else seeds
     return recommend_hits(index, request, [SB.KEY], seeds, page_scores(index, page_profile(index, seeds)))
 
 
+def page_answer(index: CatalogIndex, request: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """(request_id, rank, material_id, weight, source) of a single request with normalized options.
+
+    The same rows as :func:`recommend_with_fallback` gives for it, but reading only its own
+    page, seeds and words from the catalog.
+    """
+    request = request.where(F.col("url").isNotNull() & F.col("page_used").isNotNull())
+    seeds = page_seeds(index, request) if seeds is None else seeds
+    if not seeds.head(1) and request.where(F.col("status") == "ok").head(1):
+        rows, source = SB.pages(index, request, normalized=True), "search"
+    else:
+        rows, source = paged(ranked_bundles(page_hits(index, request, seeds), [SB.KEY]), SB.deepest_rank(request)), "recommend"
+    return rows.select(SB.KEY, "rank", "material_id", "weight", F.lit(source).alias("source"))
+
+
 def recommend(index: CatalogIndex, url: str, opts: dict | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Recommend for one page: (rows in result form, totals, facets).  A negative page number gives no rows."""
+    """Recommend for one page: (rows in full result form, totals, facets).  A negative page number gives no rows.
+
+    ``opts`` holds option columns of a logged request, such as ``languages``, ``limit``,
+    ``content_extension`` or ``wikipedia``; the rows have the columns of a search result.
+    """
     request = FL.normalized_request_columns(request_row(index.facts.sparkSession, url, opts=opts))
     request = request.where(F.col("page_used").isNotNull())
     hits = page_hits(index, request)
-    rows = paged(ranked_bundles(hits, [SB.KEY]), SB.deepest_rank(request)).select("rank", "material_id", "weight")
-    return result_rows(index, rows), totals(hits, request, [SB.KEY]).drop(SB.KEY), R.facets(hits)
+    rows = _read(paged(ranked_bundles(hits, [SB.KEY]), SB.deepest_rank(request))
+                 .select(SB.KEY, "rank", "material_id", "weight", F.lit("recommend").alias("source")))
+    materials = index.materials.where(F.col("material_id").isin(_values(rows, "material_id")))
+    return (in_full(materials, rows, request).drop(SB.KEY, "source"), totals(hits, request, [SB.KEY]).drop(SB.KEY),
+            R.facets(hits))
 
 
 def result_rows(index: CatalogIndex, rows: DataFrame) -> DataFrame:

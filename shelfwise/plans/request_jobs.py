@@ -303,14 +303,18 @@ def recommend_batch_facets_job(spark: SparkSession, location: str) -> DataFrame:
 
 def recommend_with_fallback_job(spark: SparkSession, location: str) -> DataFrame:
     index, reqs, _ = _one(spark, location, seeded=False)
-    rows = RC.recommend_with_fallback(index, reqs).drop("request_id")
-    return RC.result_rows(index, rows)
+    return RC.result_rows(index, RC.page_answer(index, FL.normalized_request_columns(reqs)).drop("request_id"))
 
 
 def recommend_batch_job(spark: SparkSession, location: str) -> DataFrame:
     return RC.recommend_with_fallback(stored_index(spark, location), logged_requests(spark, location))
 
 
+def recommend_results_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every logged recommendation request answered in full result form."""
+    return RC.recommend_results(stored_index(spark, location), logged_requests(spark, location))
+
+
 def recommend_all_bundles_job(spark: SparkSession, location: str) -> DataFrame:
     return RC.recommend_all_bundles(stored_index(spark, location))
 

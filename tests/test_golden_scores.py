@@ -117,3 +117,60 @@ def test_recency_window_edges(spark):
 
     got = [r[0] for r in df.select(recency_score(F.col("c"), F.lit("2020-06-15 13:00:00").cast("timestamp"))).collect()]
     assert got == [10.0, 0.0, 10.0, 0.0]
+
+
+def _requests(spark, *options):
+    """Requests made up for the tests: (request_id, url, text, options)."""
+    rows = [RC.request_row(spark, url, text, dt.datetime(2020, 6, 15), opts, i) for i, url, text, opts in options]
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out
+
+
+def test_recommendations_in_full(golden, spark):
+    full = {"wikipedia": True, "wikipedia_limit": 2, "content_extension": "plain", "limit": 5}
+    reqs = _requests(spark, (1, "A", None, {}), (2, "A", None, full), (3, "unknown", "machine learning", full),
+                     (4, "A", None, {"page": -1}), (5, None, "music", {}), (6, "unknown", "music", {"content_extension": "x"}))
+    rows = RC.recommend_results(golden, reqs).collect()
+    brief = {(r.request_id, r.rank, r.material_id, r.weight, r.source) for r in RC.recommend_with_fallback(golden, reqs).collect()}
+    assert {(r.request_id, r.rank, r.material_id, r.weight, r.source) for r in rows} == brief
+    assert {r.request_id for r in rows} == {1, 2, 3, 6} and {r.source for r in rows if r.request_id == 3} == {"search"}
+    plain = next(r for r in rows if r.request_id == 1)
+    assert (plain.material_id, plain.title, plain.website, plain.url) == (4, "Neural networks", "C", "https://files.example/4.pdf")
+    assert (plain.license.short_name, plain.provider.name, plain.language_full, plain.content_ids) == (
+        "by", "provider", "English", [41])
+    assert plain.contents is None and plain.wikipedia is None
+    for r in rows:
+        if r.request_id in (2, 3):
+            assert [c.sec_name for c in r.wikipedia] == CONCEPTS[r.material_id][:2]
+            assert [c.content_id for c in r.contents] == [c[0] for c in CONTENTS[r.material_id] if c[1] == "plain"]
+        if r.request_id == 6:
+            assert r.contents is None
+    single, _, _ = RC.recommend(golden, "A", full)
+    assert [r.asDict(True) for r in single.collect()] == [
+        {k: v for k, v in r.asDict(True).items() if k not in ("request_id", "source")} for r in rows if r.request_id == 2]
+    search_page = SE.search(golden, "machine learning", "2020-06-15").page
+    assert single.columns == search_page.columns
+
+
+def test_single_answers_totals_and_facets_equal_the_batch(golden, spark):
+    requests = [(1, "A", None, {}), (2, "unknown", "machine learning", {"limit": 2}), (3, "unknown", " ", {}),
+                (4, "C", "music", {"languages": ["EN"]}), (5, "A", "x", {"page": -3})]
+    batch = _requests(spark, *requests)
+    rows = RC.recommend_with_fallback(golden, batch).collect()
+    totals = {r.request_id: r for r in RC.fallback_totals(golden, batch).collect()}
+    facets = RC.fallback_facets(golden, batch).collect()
+    assert set(totals) == {1, 2, 3, 4}
+    for request in requests[:3]:
+        norm = FL.normalized_request_columns(_requests(spark, request))
+        assert sorted(RC.page_answer(golden, norm).collect()) == sorted(r for r in rows if r.request_id == request[0])
+    # Page A has hits 4 and 5, both on page C; every material made since 2015 is a hit of the search.
+    assert (totals[1].total_hits, totals[1].total_pages, totals[1].source) == (2, 1, "recommend")
+    found = SE.search(golden, "machine learning", "2020-06-15", FL.SearchOptions(limit=2))
+    want = found.totals.first()
+    assert (totals[2].total_hits, totals[2].next_page, totals[2].source) == (want.total_hits, want.next_page, "search")
+    assert totals[3].total_hits == 0
+    by_facet = {(r.facet, r.doc_count) for r in facets if r.request_id == 1}
+    assert by_facet == {("languages", 2), ("types", 2), ("licenses", 2), ("providers", 2)}
+    assert sum(r.doc_count for r in facets if r.request_id == 2 and r.facet == "types") == want.total_hits
