@@ -76,10 +76,22 @@ def json_key_text(column: str, key: str) -> Column:
     return texts(F.col(column))
 
 
-def _equals(column: str, value: Any) -> Column:
+def may_hold(column: str, key: str, text: Any) -> Column:
+    """Whether a JSON text can have a top-level ``key`` with this text: a cheap test that never misses one.
+
+    Without a backslash nothing in a record is written otherwise than it reads.
+    """
+    record = F.col(column)
+    literal = record.contains(json.dumps(key, ensure_ascii=False))
+    if isinstance(text, str):
+        literal = literal & record.contains(text)
+    return literal | record.contains("\\")
+
+
+def _equals(column: str, value: Any, exact: bool = True) -> Column:
     if isinstance(value, dict):
-        conds = [(json_key_text(column, k) == F.lit(v)) if v is not None else F.lit(None).cast("boolean")
-                 for k, v in value.items()]
+        conds = [F.lit(None).cast("boolean") if v is None else (json_key_text(column, k) == F.lit(v)) if exact
+                 else may_hold(column, k, v) for k, v in value.items()]
         return _and(conds)
     if value is None:
         return F.lit(None).cast("boolean")
@@ -93,14 +105,18 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def predicate(conditions: Conditions) -> Column:
-    """Conditions as one boolean column (null where a compared value is null)."""
+def predicate(conditions: Conditions, exact: bool = True) -> Column:
+    """Conditions as one boolean column (null where a compared value is null).
+
+    Unless ``exact``, keys of JSON texts are only tested cheaply: true wherever the
+    conditions hold, and for some other rows.
+    """
     if conditions is None or conditions == [] or conditions == {}:
         return F.lit(True)
     groups = conditions if isinstance(conditions, list) else [conditions]
     out = None
     for group in groups:
-        g = _and([_equals(col, val) for col, val in group.items()])
+        g = _and([_equals(col, val, exact) for col, val in group.items()])
         out = g if out is None else (out | g)
     return out
 
@@ -111,7 +127,8 @@ def matches(conditions: Conditions) -> Column:
 
 
 def select_where(df: DataFrame, conditions: Conditions = None) -> DataFrame:
-    return df.where(matches(conditions))
+    """The rows on which the conditions hold; only rows that pass the cheap tests are parsed as JSON."""
+    return df.where(predicate(conditions, exact=False)).where(matches(conditions))
 
 
 def count_where(df: DataFrame, conditions: Conditions = None) -> DataFrame:
@@ -123,14 +140,14 @@ def update_where(df: DataFrame, values: dict[str, Any], conditions: Conditions =
     hit = matches(conditions)
     new = df.withColumns({c: F.when(hit, F.lit(v).cast(df.schema[c].dataType)).otherwise(F.col(c))
                           for c, v in values.items()})
-    updated = df.where(hit).withColumns({c: F.lit(v).cast(df.schema[c].dataType) for c, v in values.items()})
+    updated = select_where(df, conditions).withColumns({c: F.lit(v).cast(df.schema[c].dataType) for c, v in values.items()})
     return new, updated
 
 
 def delete_where(df: DataFrame, conditions: Conditions = None) -> tuple[DataFrame, DataFrame]:
     """(new table, removed rows); a row whose compared value is null stays."""
     hit = matches(conditions)
-    return df.where(~hit), df.where(hit)
+    return df.where(~hit), select_where(df, conditions)
 
 
 def insert_rows(df: DataFrame, rows: DataFrame, key: str, order: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ from shelfwise.functions import columns as C
 from shelfwise.operators import filters as FL
 from shelfwise.operators import results as R
 from shelfwise.operators import tables as TB
+from shelfwise.operators.catalog import attach_concepts
+from shelfwise.plans.images import search_images
 
 
 def _one_col(spark, values, expr, typ="string"):
@@ -171,3 +173,37 @@ def test_page_beyond_the_last_row_number_is_empty(spark):
     hits = spark.range(3)
     assert R.page_of(hits, [F.col("id")], 2**31, 20).count() == 0
     assert [r["rank"] for r in R.page_of(hits, [F.col("id")], 2, 20).collect()] == [3]
+
+
+def test_json_conditions_parse_only_likely_rows(spark):
+    # Records made up for the test; the key or its text is written with escapes in some.
+    records = ['{"type": "pdf"}', '{"type": "p\\u0064f"}', '{"t\\u0079pe": "pdf"}', '{"type": "mp4", "x": "pdf"}', '{"x": {"type": "pdf"}}',
+               '{"type": "a\\"b"}', '{"type": 5}', '{"type": "pdf"', None]
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "i int, record string")
+    for text, found in (("pdf", [0, 1, 2]), ('a"b', [5]), ("5", [6]), (None, [])):
+        assert [r.i for r in TB.select_where(rows, {"record": {"type": text}}).orderBy("i").collect()] == found
+    removed = TB.delete_where(rows, [{"record": {"type": "pdf"}, "i": 1}, {"i": 3}])[1]
+    assert sorted(r.i for r in removed.collect()) == [1, 3]
+    plan = TB.select_where(rows, {"record": {"type": "pdf"}})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Contains(record")
+
+
+def test_concepts_of_the_feature_store(spark):
+    rows = [(1, "oer_materials", "wikipedia_concepts", '{"value": [{"name": "B", "secName": null}, {"name": "A", "cosine": 0.5}]}'),
+            (1, "oer_materials", "wikipedia_concepts", '{"value": []}'),
+            (2, "oer_materials", "wikipedia_concepts", '{"value": null}'),
+            (3, "oer_materials", "text_statistics", '{"value": [{"name": "C"}]}'),
+            (4, "oer_materials_staging", "wikipedia_concepts", '{"value": [{"name": "D"}]}')]
+    found = attach_concepts(spark.createDataFrame(rows, "record_id long, table_name string, name string, value string"))
+    names = [(r.material_id, None if r.concepts is None else [c.name for c in r.concepts]) for r in found.collect()]
+    assert sorted(names, key=str) == sorted([(1, ["B", "A"]), (1, []), (2, None)], key=str)
+
+
+def test_image_pages_beyond_the_last(spark):
+    images = spark.createDataFrame([(str(i), f"red fox {'x ' * i}", "wild") for i in range(5)], "id string, title string, source string")
+    for name in ("creator", "creator_url", "license", "license_url", "url", "foreign_landing_url"):
+        images = images.withColumn(name, F.lit("by"))
+    images = images.withColumn("height", F.lit(1)).withColumn("width", F.lit(1))
+    ranks = [[r["rank"] for r in search_images(images, "fox", ["wild"], limit=2, page=p).collect()] for p in (1, 3, 4, 30_000_000)]
+    assert ranks == [[1, 2], [5], [], []]
+    assert search_images(images, "fox", ["wild"], limit=99, page=30_000_000).count() == 0
