@@ -185,7 +185,7 @@ def search(embeddings: DataFrame, every: int = 20, top: int = TOP, lists: int =
 
     Nearness is the inner product, summed in double precision; ties go to the smaller
     id and a query is not its own neighbour.  Vectors that are null, zero, or hold null
-    or non-finite components take no part.  All vectors must have one length.
+    or non-finite components take no part; neither do those of another length than most.
     Repeated ids count as one vector (an arbitrary one of them if they differ).
     """
     result = "query_id bigint, vec_id bigint, score double"
@@ -193,6 +193,9 @@ def search(embeddings: DataFrame, every: int = 20, top: int = TOP, lists: int =
     # Within a range the longest vector has at most twice the length of the shortest; unit vectors share one.
     vectors = stored(usable(embeddings).dropDuplicates(["id"]).withColumn("norm", norm)
                      .withColumn("range", F.floor(F.log2("norm") + 0.5)), "vectors")
+    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if usual:
+        vectors = vectors.where(F.size("vector") == usual["size"])
     ranges = vectors.groupBy("range").agg(F.max("norm").alias("longest"), F.count("*").alias("n")).orderBy("range").collect()
     if not ranges:
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

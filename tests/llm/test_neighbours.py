@@ -45,3 +45,9 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [0.0, 1.0], 0)], SCHEMA)
     assert [tuple(r) for r in search(few).orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
     assert search(few.limit(1)).count() == 0 and search(few.limit(0)).count() == 0
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [0.0, 1.0], 0), (20, [1.0, 1.0, 1.0], 0), (21, [3.0], 0)]
+    found = search(spark.createDataFrame(rows, SCHEMA)).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
