@@ -4,7 +4,8 @@ Every version of a text is addressed by the SHA-256 of its content (its blob).
 ledger keeps, for each blob, the rules that have seen it, by name and version, and
 what they found.  A scan reads only blobs with a rule that has not seen them, so a
 copy, a renamed file or a rerun costs no scan, and a changed rule is run alone.
-Findings are joined back to every row that holds the blob.
+Each finding carries the version of its rule, so those of replaced or removed rules are
+no longer reported.  Findings are joined back to every row that holds the blob.
 """
 
 from __future__ import annotations
@@ -45,20 +46,21 @@ BASE_RULES = (
 RULES = (*BASE_RULES,
          Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----", 60))
 
-LEDGER = "blob string, rules array<string>, findings array<struct<start: int, rank: int, end: int, kind: string>>"
+LEDGER = "blob string, rules array<string>, findings array<struct<start: int, end: int, kind: string, version: int>>"
+FOUND = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
 def _scanner(rules: tuple[Rule, ...]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = {r.key: (n, r, re.compile(r.pattern, r.flags)) for n, r in enumerate(rules)}
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()),
-                                   ("kind", pa.string())]))
+        compiled = {r.key: (r, re.compile(r.pattern, r.flags)) for r in rules}
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()),
+                                   ("version", pa.int32())]))
         for batch in batches:
             found = []
             for text, todo in zip(batch.column("text"), batch.column("todo").to_pylist()):
                 text, spans = text.as_py(), []
-                for n, rule, pattern in (compiled[k] for k in todo):
-                    spans += [{"start": m.start(), "rank": n, "end": m.end(), "kind": rule.kind}
+                for rule, pattern in (compiled[k] for k in todo):
+                    spans += [{"start": m.start(), "end": m.end(), "kind": rule.kind, "version": rule.version}
                               for m in pattern.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least]
                 found.append(spans)
             yield pa.RecordBatch.from_arrays(
@@ -91,22 +93,27 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     return spark.read.schema(LEDGER).parquet(ledger)
 
 
-def find_secrets(versions: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``versions`` with a column ``findings``: its secrets as (start, rank, end, kind), by start and then rule.
+def find_secrets(versions: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES,
+                 into: str = "findings") -> DataFrame:
+    """``versions`` with a column ``into``: its secrets as (start, rank, end, kind), by start and then rule.
 
-    Positions are code points, ends exclusive.  A null or empty text has an empty
-    list.  Repeated texts are scanned once and all get the findings.  Without a
-    ``ledger`` folder a new one is made in the shared work folder.  Columns named
-    ``findings`` or ``blob`` in ``versions`` are replaced.
+    Positions are code points, ends exclusive; the rank is the rule's place in ``rules``.
+    Only findings of exactly these rules are reported, whatever else the ledger holds.  A
+    null or empty text has an empty list.  Repeated texts are scanned once and all get the
+    findings.  Without a ``ledger`` folder a new one is made in the shared work folder.  A
+    column of the same name as ``into`` is replaced; all others stay.
     """
     ledger = ledger or new_work_path(versions.sparkSession, "secret-ledger")
-    current = F.array(*[F.lit(r.key) for r in rules])
-    found = (update_ledger(versions, ledger, rules)
-             .where((F.size("findings") > 0) & F.arrays_overlap("rules", current))
-             .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings")))
-    empty = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
-    return (versions.drop("findings", "blob").withColumn("blob", blob_id()).join(found, "blob", "left")
-            .withColumn("findings", F.coalesce("findings", empty)).drop("blob"))
+    current = ", ".join(f"'{r.key}'" for r in rules)
+    ranked = F.expr(f"""transform(
+        filter(findings, f -> array_contains(array({current}), concat(f.kind, '@', f.version))),
+        f -> named_struct('start', f.start, 'rank', cast(array_position(array({current}), concat(f.kind, '@', f.version)) - 1 as int),
+                          'end', f.end, 'kind', f.kind))""")
+    found = (update_ledger(versions, ledger, rules).select(F.col("blob").alias("_blob"), ranked.alias("_found"))
+             .where(F.size("_found") > 0).groupBy("_blob")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_found")))).alias("_found")))
+    return (versions.drop(into).withColumn("_blob", blob_id()).join(found, "_blob", "left")
+            .withColumn(into, F.coalesce("_found", F.array().cast(FOUND))).drop("_blob", "_found"))
 
 
 def masked(text: str = "text", findings: str = "findings", mask: str = "[secret]") -> Column:
