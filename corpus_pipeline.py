@@ -34,10 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mask."""
-    found = secrets.find_secrets(docs)
-    clean = found.withColumn("text", secrets.masked())
-    return clean.withColumn("n_chars", F.when(F.size("findings") > 0, F.length("text").cast("bigint"))
-                            .otherwise(F.col("n_chars"))).select(*docs.columns)
+    found = secrets.find_secrets(docs, into="_findings")
+    clean = found.withColumn("text", secrets.masked(findings="_findings"))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.when(F.size("_findings") > 0, F.length("text").cast("bigint"))
+                                 .otherwise(F.col("n_chars")))
+    return clean.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
