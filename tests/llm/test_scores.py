@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfwise.llm import language_model, languages, quality
@@ -79,11 +80,46 @@ def test_language_model_counts(documents):
     assert all(r.score < 0 for r in found) and held_out
 
 
-def test_language_model_chances_add_up():
-    pairs = np.zeros((language_model.DISHES, language_model.DISHES), dtype=np.int64)
-    pairs[3, 5], pairs[3, 6], pairs[7, 5] = 1000, 3, 1
-    chances = 10.0 ** language_model.fit(pairs)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3) and chances[3, 5] > 0.9 and chances[7, 5] > chances[7, 6] > chances[7, 8]
+def test_language_model_chances_add_up(documents):
+    training = documents.where("doc_id is not null")
+    frequent = language_model.frequent_words(training)
+    model = language_model.learn(training, frequent, 1)
+    pairs, _, _ = language_model.read_pairs(pa.array([r.text for r in training.select("text").collect()]), frequent)
+    counts = Counter(zip(pairs.key.tolist(), pairs.other.tolist()))
+    rare = sorted({k for k, other in counts if k >= language_model.RARE_KEY and other % 2 == 0})
+    unknown, dishes = int(language_model.RARE_KEY) + 5, frequent.dishes
+    assert frequent.end > 20 and len(rare) == model.rare_words > 3
+    # After every context, all words, one unknown word and the end of the text.
+    nexts = {c: [(c * dishes + w, 0) for w in range(frequent.rare)] + [(k, 2 * c) for k in [*rare, unknown]]
+             for c in range(frequent.rare)}
+    nexts |= {k: [(k, 2 * w + 1) for w in range(dishes)] for k in [*rare, unknown]}
+    nexts["rare words"] = [(k, 2 * frequent.rare) for k in [*rare, unknown]]
+    every = sorted({p for row in nexts.values() for p in row} | set(counts))
+    key, other = np.array([k for k, _ in every], np.uint64), np.array([o for _, o in every])
+    at, _ = language_model._distinct(key, other)
+    key, other = key[at], other[at]
+    customers = np.array([counts[p] for p in zip(key.tolist(), other.tolist())])
+    score, _ = language_model.pair_scores(key, other, customers, frequent, model)
+    chance = dict(zip(zip(key.tolist(), other.tolist()), 10 ** score))
+    assert all(math.isclose(sum(chance[p] for p in row), 1, rel_tol=1e-6) for row in nexts.values())
+
+
+def test_language_model_ranges_and_pairs(spark, documents, monkeypatch):
+    ordered = " ".join(f"w{i}" for i in range(50))
+    backwards = " ".join(f"w{i}" for i in reversed(range(50)))
+    docs = documents.select("doc_id", "text", F.lit(True).alias("train")).union(spark.createDataFrame(
+        [(i, ordered, True) for i in range(500, 520)] + [(600, ordered, False), (601, backwards, False)], "doc_id bigint, text string, train boolean"))
+    whole = {r.doc_id: r for r in language_model.score_texts(docs).where("doc_id >= 500").collect()}
+    assert whole[600].score > whole[601].score / 5 and math.isclose(whole[600].base_score, whole[601].base_score)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 20_000)
+    parts = {r.doc_id: r for r in language_model.score_texts(docs).where("doc_id >= 500").collect()}
+    assert all(math.isclose(parts[k].base_score, r.base_score) and math.isclose(parts[k].score, r.score, rel_tol=0.05)
+               for k, r in whole.items())
+
+
+def test_whole_numbers_survive_squeezing():
+    for values in ([], [0], [3, 70_000, 2], [2**64 - 1, 0]):
+        assert language_model.unsqueezed(language_model.squeezed(np.array(values, np.uint64))).tolist() == values
 
 
 def test_language_model_without_training(documents, no_documents):
