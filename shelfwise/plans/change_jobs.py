@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
 from shelfwise.operators import changes as CH
+from shelfwise.operators import history as H
 from shelfwise.operators import index as I
 from shelfwise.operators import results as R
 from shelfwise.operators import tables as TB
@@ -62,6 +63,11 @@ def apply_changes_job(spark: SparkSession, location: str) -> DataFrame:
     return store.read_catalog(spark, f"{_applied(spark, location, CH.OPS)}/materials")
 
 
+def catalog_history_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every material, with the changes that began and ended it."""
+    return H.catalog_history(stored_index(spark, location).materials, valid_changes(spark, location))
+
+
 def refresh_index(index: I.CatalogIndex, changed: DataFrame, affected: DataFrame) -> I.CatalogIndex:
     """Term tables of the changed catalog, updated from the affected materials only.
 

@@ -9,12 +9,14 @@ from shelfwise.operators import catalog as K
 from shelfwise.operators import filters as FL
 from shelfwise.operators import scoring as S
 from shelfwise.operators.changes import compare_catalogs
-from shelfwise.operators.concepts import related_concepts
+from shelfwise.operators.concepts import concept_names, find_concepts, related_concepts
+from shelfwise.operators.courses import materials_under_pages
 from shelfwise.operators.index import CatalogIndex
 from shelfwise.plans import search_batch as SB
 from shelfwise.plans.catalog import stored_index, stored_target
 from shelfwise.plans.change_jobs import apply_changes_job
 from shelfwise.plans.request_jobs import logged_requests
+from shelfwise.session import configure
 from shelfwise.sources import store
 from shelfwise.sources.tables import Sources, read_sources
 
@@ -75,6 +77,32 @@ def account_for_materials(sources: Sources, catalog: DataFrame, rejects: DataFra
     return found.select("id", F.col("kept").isNotNull().alias("in_catalog"), reasons.alias("reasons"))
 
 
+def annotate_lost_materials(sources: Sources, catalog: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(material_id, sec_uri, mentions): known concepts in the texts of materials lost for want of annotations.
+
+    ``accounts`` is as :func:`account_for_materials` gives it.  A material's texts are its
+    title and its content texts, each in its own language.
+    """
+    unannotated = F.arrays_overlap("reasons", F.array(F.lit("no_concept_row"), F.lit("no_concepts")))
+    lost = accounts.where(unannotated).select(F.col("id").alias("material_id"))
+    titles = sources.oer_materials.select(F.col("id").alias("material_id"), "language", F.col("title").alias("text"))
+    contents = K.content_texts(sources.material_contents.join(lost, "material_id", "left_semi"))
+    texts = titles.join(lost, "material_id", "left_semi").unionByName(
+        contents.select("material_id", "language", F.col("value_text").alias("text")))
+    return find_concepts(texts, concept_names(catalog))
+
+
+def annotate_lost_materials_job(spark: SparkSession, location: str) -> DataFrame:
+    return annotate_lost_materials(read_sources(spark, location), stored_index(spark, location).materials,
+                                   account_for_materials_job(spark, location))
+
+
+def materials_under_pages_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every page's whole course: the materials on it and on all pages nested below it."""
+    sources = read_sources(configure(spark), location)
+    return materials_under_pages(sources.url_links, sources.urls)
+
+
 def account_for_materials_job(spark: SparkSession, location: str) -> DataFrame:
     target = stored_target(spark, location)
     return account_for_materials(read_sources(spark, location), stored_index(spark, location).facts,

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import schemas
+from shelfwise.session import new_work_path
 
 POINTER = "_CURRENT"
 
@@ -119,6 +120,13 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a fresh folder under the work folder and read back, which cuts its lineage."""
+    path = new_work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_catalog(materials: DataFrame, target: str, version: str | None = None) -> str:
     """Replace the stored catalog at ``target`` with ``materials``.
 
