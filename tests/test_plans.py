@@ -1,9 +1,13 @@
 """Physical plans: no Python in the data path, no cross joins, filters reach the scans."""
 
+import re
+
 import pytest
 from jobs import job
+from test_changes import _catalog
 
 from shelfwise.operators import filters as FL
+from shelfwise.operators.index import index_catalog
 from shelfwise.plans import recommend as RC
 from shelfwise.plans import search as SE
 from shelfwise.plans import search_batch as SB
@@ -72,6 +76,15 @@ def test_batch_rows_equal_single_searches(spark, data_dir):
         assert got == expected, row["request_id"]
 
 
+@pytest.mark.parametrize("answer", [SB.search_batch])
+def test_batch_search_never_exchanges_pairs(spark, answer):
+    """Pairs of request and material stay where the material is; only pages and counts are gathered."""
+    index = index_catalog(_catalog(spark))
+    plan = _plan(answer(index, RC.request_row(spark, None, "title alpha", "2026-07-02"), "pairs"))
+    assert "hashpartitioning(material_id" in plan
+    assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
+
+
 def test_setting_baselines_equal_exhaustive_pairs(spark, data_dir):
     """Pages and totals from per-setting baselines equal those from scoring every (request, material) pair.
 
