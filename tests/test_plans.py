@@ -76,7 +76,7 @@ def test_batch_rows_equal_single_searches(spark, data_dir):
         assert got == expected, row["request_id"]
 
 
-@pytest.mark.parametrize("answer", [SB.search_batch, SB.search_batch_facets])
+@pytest.mark.parametrize("answer", [SB.search_batch, SB.search_batch_facets, SB.search_batch_totals])
 def test_batch_search_never_exchanges_pairs(spark, answer):
     """Pairs of request and material stay where the material is; only pages and counts are gathered."""
     index = index_catalog(_catalog(spark))
