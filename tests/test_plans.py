@@ -85,6 +85,15 @@ def test_batch_search_never_exchanges_pairs(spark, answer):
     assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
 
 
+@pytest.mark.parametrize("answer", [RC.recommend_with_fallback])
+def test_batch_recommendation_never_exchanges_pairs(spark, answer):
+    """Matches of request and material are added up in their tile; only the best rows and counts are gathered."""
+    index = index_catalog(_catalog(spark))
+    plan = _plan(answer(index, RC.request_row(spark, "http://page.example/1", "title alpha", "2026-07-02")))
+    assert "hashpartitioning(tile" in plan
+    assert not re.search(r"hashpartitioning\(request(_id)?#\w+, material_id#", plan)
+
+
 def test_setting_baselines_equal_exhaustive_pairs(spark, data_dir):
     """Pages and totals from per-setting baselines equal those from scoring every (request, material) pair.
 
