@@ -85,7 +85,7 @@ def test_batch_search_never_exchanges_pairs(spark, answer):
     assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
 
 
-@pytest.mark.parametrize("answer", [RC.recommend_with_fallback, RC.fallback_totals, RC.fallback_facets])
+@pytest.mark.parametrize("answer", [RC.recommend_with_fallback, RC.fallback_totals, RC.fallback_facets, RC.recommend_results])
 def test_batch_recommendation_never_exchanges_pairs(spark, answer):
     """Matches of request and material are added up in their tile; only the best rows and counts are gathered."""
     index = index_catalog(_catalog(spark))
