@@ -85,6 +85,16 @@ def test_batch_search_never_exchanges_pairs(spark, answer):
     assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
 
 
+@pytest.mark.parametrize("count", [SB.search_batch_totals])
+def test_requests_with_one_setting_never_exchange_pairs(spark, count):
+    """Requests of the same day and options are counted where the materials are, too."""
+    index = index_catalog(_catalog(spark))
+    requests = [RC.request_row(spark, None, text, "2026-07-02", request_id=i) for i, text in enumerate(["title alpha", "beta"])]
+    plan = _plan(count(index, requests[0].unionByName(requests[1])))
+    assert "hashpartitioning(material_id" in plan
+    assert not re.search(r"hashpartitioning\((request|request_id|setting)#\w+, material_id#", plan)
+
+
 @pytest.mark.parametrize("answer", [RC.recommend_with_fallback, RC.fallback_totals, RC.fallback_facets, RC.recommend_results])
 def test_batch_recommendation_never_exchanges_pairs(spark, answer):
     """Matches of request and material are added up in their tile; only the best rows and counts are gathered."""
