@@ -85,7 +85,7 @@ def test_batch_search_never_exchanges_pairs(spark, answer):
     assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
 
 
-@pytest.mark.parametrize("count", [SB.search_batch_totals])
+@pytest.mark.parametrize("count", [SB.search_batch_totals, SB.search_batch_facets])
 def test_requests_with_one_setting_never_exchange_pairs(spark, count):
     """Requests of the same day and options are counted where the materials are, too."""
     index = index_catalog(_catalog(spark))
