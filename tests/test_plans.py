@@ -85,9 +85,9 @@ def test_batch_search_never_exchanges_pairs(spark, answer):
     assert not re.search(r"hashpartitioning\(request_id#\w+, material_id#", plan)
 
 
-@pytest.mark.parametrize("count", [SB.search_batch_totals, SB.search_batch_facets])
+@pytest.mark.parametrize("count", [SB.search_batch, SB.search_batch_totals, SB.search_batch_facets])
 def test_requests_with_one_setting_never_exchange_pairs(spark, count):
-    """Requests of the same day and options are counted where the materials are, too."""
+    """Requests of the same day and options are answered where the materials are, too."""
     index = index_catalog(_catalog(spark))
     requests = [RC.request_row(spark, None, text, "2026-07-02", request_id=i) for i, text in enumerate(["title alpha", "beta"])]
     plan = _plan(count(index, requests[0].unionByName(requests[1])))
