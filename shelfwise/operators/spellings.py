@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
 from shelfwise.operators.index import CatalogIndex
+from shelfwise.operators.joins import broadcast_if_small
+from shelfwise.sources.store import written
 
 SUGGESTIONS = 3
 # Words are compared by their first letters before they are compared in full.
@@ -45,7 +47,9 @@ def suggest_spellings(index: CatalogIndex, requests: DataFrame, size: int = SUGG
     found in the most materials, then the smaller text.  ``requests`` counts the requests
     with the unknown word.  Words with nothing close enough give no row.
     """
-    known = index.term_stats.select("term").distinct()
+    # Few bytes make many starts, so the known words are dealt by number and not by size.
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = index.term_stats.select("term").repartition(parts, "term").distinct()
     unknown = (requests.select(F.explode(F.array_distinct(C.tokens("text"))).alias("word"))
                .groupBy("word").agg(F.count("*").alias("requests"))
                .withColumn("allowed", allowed_edits(F.col("word"))).where("allowed is not null")
@@ -55,8 +59,11 @@ def suggest_spellings(index: CatalogIndex, requests: DataFrame, size: int = SUGG
             .where(F.abs(F.length("word") - F.length("term")) <= F.col("allowed"))
             .select("word", "requests", "allowed", "term").distinct()
             .withColumn("edits", F.levenshtein("word", "term")).where("edits <= allowed"))
-    materials = (index.postings.join(near.select("term").distinct(), "term", "left_semi")
-                 .select("term", "material_id").distinct().groupBy("term").agg(F.count("*").alias("materials")))
+    # Only words that the number of materials can still bring to the top are looked up in the postings.
+    fewest = Window.partitionBy("word").orderBy("edits")
+    near = written(near.withColumn("place", F.rank().over(fewest)).where(F.col("place") <= size).drop("place"), "near-words")
+    materials = (index.postings.select("term", "material_id").join(broadcast_if_small(near.select("term").distinct()), "term", "left_semi")
+                 .repartition(parts, "term", "material_id").distinct().groupBy("term").agg(F.count("*").alias("materials")))
     best = Window.partitionBy("word").orderBy("edits", F.desc("materials"), "term")
     return (near.join(materials, "term").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size)
             .select("word", F.col("term").alias("suggestion"), "rank", "edits", "materials", "requests"))
