@@ -12,14 +12,18 @@ from shelfwise.operators.changes import compare_catalogs
 from shelfwise.operators.concepts import concept_names, find_concepts, related_concepts
 from shelfwise.operators.courses import materials_under_pages
 from shelfwise.operators.index import CatalogIndex
+from shelfwise.operators.joins import broadcast_if_small
 from shelfwise.plans import search_batch as SB
 from shelfwise.plans.catalog import stored_index, stored_target
 from shelfwise.plans.change_jobs import apply_changes_job
 from shelfwise.plans.request_jobs import logged_requests
 from shelfwise.session import configure
 from shelfwise.sources import store
+from shelfwise.sources.store import written
 from shelfwise.sources.tables import Sources, read_sources
 
+IDS_TO_BROADCAST = 2_000_000
+
 
 def provider_coverage(index: CatalogIndex) -> DataFrame:
     """Per provider: materials, and how many have a text version, concepts and a license URL.
@@ -84,7 +88,9 @@ def annotate_lost_materials(sources: Sources, catalog: DataFrame, accounts: Data
     title and its content texts, each in its own language.
     """
     unannotated = F.arrays_overlap("reasons", F.array(F.lit("no_concept_row"), F.lit("no_concepts")))
-    lost = accounts.where(unannotated).select(F.col("id").alias("material_id"))
+    # The lost ids go to the texts, so that only texts of lost materials are ever exchanged.
+    lost = written(accounts.where(unannotated).select(F.col("id").alias("material_id")), "lost-materials")
+    lost = broadcast_if_small(lost, IDS_TO_BROADCAST)
     titles = sources.oer_materials.select(F.col("id").alias("material_id"), "language", F.col("title").alias("text"))
     contents = K.content_texts(sources.material_contents.join(lost, "material_id", "left_semi"))
     texts = titles.join(lost, "material_id", "left_semi").unionByName(

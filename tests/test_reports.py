@@ -1,7 +1,9 @@
 """Courses, concepts found in texts and spelling suggestions, against plain Python."""
 
 import random
+import re
 
+from jobs import job
 from pyspark.sql import functions as F
 from test_changes import _catalog
 
@@ -76,3 +78,9 @@ def test_suggestions_equal_a_comparison_with_every_word(spark):
         want |= {(word, k, rank, d, -n, searched.count(word)) for rank, (d, n, k) in enumerate(near[:3], 1)}
     found = suggest_spellings(index_catalog(catalog), requests)
     assert want and {tuple(r) for r in found.collect()} == want
+
+
+def test_only_texts_of_lost_materials_are_exchanged(spark, data_dir):
+    """The ids of lost materials are taken to the titles and contents, not the other way round."""
+    plan = job("annotate_lost_materials")(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"BroadcastHashJoin \[\w+#\w+\], \[material_id#\w+\], LeftSemi", plan)) == 2
